@@ -11,6 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.session import scratch_path
+from orderlens.sources import ingest as _ingest
 from orderlens.operators import behaviour, marts, metrics, payments, products, quality, timeseries
 from orderlens.operators.staging import Staging, apply_category_overrides as _apply_overrides
 from orderlens.sources.tables import RawTables
@@ -294,3 +296,43 @@ def order_value_bands(spark, data_dir) -> DataFrame:
 
 def basket_pairs(spark, data_dir, min_orders: int = 20) -> DataFrame:
     return products.basket_pairs(staging(spark, data_dir), min_orders=min_orders)
+
+
+# Loading delivered files -------------------------------------------------------------------------
+
+# Deliveries taken per run by the restartable ingest.
+DELIVERIES_PER_RUN = 25
+
+
+def quarantine_bad_lines(spark, data_dir) -> DataFrame:
+    return _ingest.quarantine_bad_lines(RawTables.load(spark, data_dir).landing_rows())
+
+
+def load_raw_tables(spark, data_dir, target: str | None = None) -> DataFrame:
+    landing = RawTables.load(spark, data_dir).landing_rows()
+    return _ingest.load_raw_tables(landing, target or scratch_path(spark, "raw-tables"))
+
+
+def ingest_daily_files(spark, data_dir, target: str | None = None) -> DataFrame:
+    landing = RawTables.load(spark, data_dir).landing_rows()
+    store = _ingest.ingest_until_done(landing, target or scratch_path(spark, "ingest"))
+    return store.report()
+
+
+def resume_ingest_after_stop(spark, data_dir, target: str | None = None) -> DataFrame:
+    """Ingest in bounded runs after a run that stopped before committing its batch."""
+    landing = RawTables.load(spark, data_dir).landing_rows()
+    target = target or scratch_path(spark, "ingest")
+    _ingest.ingest(landing, target, max_deliveries=DELIVERIES_PER_RUN, stop_before_commit=True)
+    store = _ingest.ingest_until_done(landing, target, max_deliveries=DELIVERIES_PER_RUN)
+    return store.report()
+
+
+def upsert_orders_from_files(spark, data_dir) -> DataFrame:
+    raw = RawTables.load(spark, data_dir)
+    return _ingest.current_orders(raw.distinct("raw_orders"), _ingest.good_delivered(raw.landing_rows(), "orders"))
+
+
+def merge_customer_changes(spark, data_dir) -> DataFrame:
+    raw = RawTables.load(spark, data_dir)
+    return _ingest.customer_history(raw.customers, _ingest.good_delivered(raw.landing_rows(), "customers"))
