@@ -8,10 +8,13 @@ tables through the staging layer, so every result is computed over the whole tab
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.session import scratch_path
+from orderlens.plans import layers
+from orderlens.streaming import incremental as streams
+from orderlens.session import ensure_checkpoint_dir, scratch_path
 from orderlens.sources import ingest as _ingest
 from orderlens.operators import behaviour, marts, metrics, payments, products, quality, timeseries
 from orderlens.operators.staging import Staging, apply_category_overrides as _apply_overrides
@@ -336,3 +339,74 @@ def upsert_orders_from_files(spark, data_dir) -> DataFrame:
 def merge_customer_changes(spark, data_dir) -> DataFrame:
     raw = RawTables.load(spark, data_dir)
     return _ingest.customer_history(raw.customers, _ingest.good_delivered(raw.landing_rows(), "customers"))
+
+
+# Layers ------------------------------------------------------------------------------------------
+
+def publish_reporting_layers(spark, data_dir, folder: str | None = None,
+                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    raw = RawTables.load(spark, data_dir)
+    return layers.publish_reporting_layers(raw, folder or scratch_path(spark, "published"), as_of)
+
+
+def materialize_marts_by_month(spark, data_dir, folder: str | None = None) -> DataFrame:
+    return layers.materialize_marts_by_month(RawTables.load(spark, data_dir), folder or scratch_path(spark, "marts"))
+
+
+def deduplicate_raw_tables(spark, data_dir, folder: str | None = None) -> DataFrame:
+    raw = RawTables.load(spark, data_dir)
+    return layers.deduplicate_raw_tables(raw, folder or scratch_path(spark, "deduplicated"))
+
+
+def tables_after_ingest(raw: RawTables, store: _ingest.IngestStore) -> RawTables:
+    """The raw tables extended by the committed deliveries of an ingest store."""
+    extended = {
+        "raw_products": raw.products,
+        "raw_customers": _ingest.ingested_table(store, raw.customers, "customers"),
+        "raw_orders": _ingest.ingested_table(store, raw.orders, "orders"),
+        "raw_order_items": _ingest.ingested_table(store, raw.order_items, "order_items"),
+        "raw_payments": _ingest.ingested_table(store, raw.payments, "payments"),
+        "raw_refunds": _ingest.ingested_table(store, raw.refunds, "refunds"),
+    }
+    return RawTables.from_frames(extended)
+
+
+def touched_orders(store: _ingest.IngestStore) -> DataFrame:
+    """Order ids that appear in committed delivered orders, lines, payments or refunds."""
+    frames = [store.records(e) for e in ("orders", "order_items", "payments", "refunds")]
+    ids = [f.select("order_id") for f in frames if f is not None]
+    out = ids[0]
+    for f in ids[1:]:
+        out = out.unionByName(f)
+    return out.distinct()
+
+
+def incremental_mart_refresh(spark, data_dir, folder: str | None = None) -> DataFrame:
+    """Build the month-partitioned marts, ingest the deliveries, then rewrite only the months
+    that the delivered records can change."""
+    ensure_checkpoint_dir(spark)
+    folder = folder or scratch_path(spark, "marts")
+    before = RawTables.load(spark, data_dir)
+    before_stg = Staging(before)
+    layers.write_marts(before_stg, folder)
+    store = _ingest.ingest_until_done(before.landing_rows(), os.path.join(folder, "_ingest"))
+    after_stg = Staging(tables_after_ingest(before, store))
+    return layers.refresh_marts(before_stg, after_stg, touched_orders(store), folder)
+
+
+# Streams -------------------------------------------------------------------------------------------
+
+def stream_valid_orders(spark, data_dir, work: str | None = None) -> DataFrame:
+    return streams.stream_valid_orders(spark, data_dir, work or scratch_path(spark, "stream-valid-orders"))
+
+
+def stream_daily_revenue(spark, data_dir, work: str | None = None) -> DataFrame:
+    return streams.stream_daily_revenue(spark, data_dir, work or scratch_path(spark, "stream-daily-revenue"))
+
+
+def stream_duplicate_capture_alerts(spark, data_dir, work: str | None = None) -> DataFrame:
+    return streams.stream_duplicate_capture_alerts(spark, data_dir, work or scratch_path(spark, "stream-alerts"))
+
+
+def stream_landing_ingest(spark, data_dir, work: str | None = None) -> DataFrame:
+    return streams.stream_landing_ingest(spark, data_dir, work or scratch_path(spark, "stream-landing"))
