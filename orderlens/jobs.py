@@ -16,7 +16,7 @@ from orderlens.plans import layers
 from orderlens.streaming import incremental as streams
 from orderlens.session import ensure_checkpoint_dir, scratch_path
 from orderlens.sources import ingest as _ingest
-from orderlens.operators import behaviour, marts, metrics, payments, products, quality, timeseries
+from orderlens.operators import approx, behaviour, marts, metrics, models, payments, products, quality, timeseries
 from orderlens.operators.staging import Staging, apply_category_overrides as _apply_overrides
 from orderlens.sources.tables import RawTables
 
@@ -410,3 +410,31 @@ def stream_duplicate_capture_alerts(spark, data_dir, work: str | None = None) ->
 
 def stream_landing_ingest(spark, data_dir, work: str | None = None) -> DataFrame:
     return streams.stream_landing_ingest(spark, data_dir, work or scratch_path(spark, "stream-landing"))
+
+
+# Approximate reports ---------------------------------------------------------------------------
+
+def approx_distinct_buyers_by_month(spark, data_dir) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month(staging(spark, data_dir).valid_orders)
+
+
+def approx_order_value_quantiles(spark, data_dir) -> DataFrame:
+    return approx.approx_order_value_quantiles(staging(spark, data_dir).order_ledger)
+
+
+def approx_top_products(spark, data_dir) -> DataFrame:
+    return approx.approx_top_products(products.ledger_lines(staging(spark, data_dir)))
+
+
+# Models ----------------------------------------------------------------------------------------
+
+def cluster_customers_rfm(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return models.cluster_customers_rfm(marts.customer_orders_summary(staging(spark, data_dir), as_of))
+
+
+def forecast_monthly_net_revenue(spark, data_dir) -> DataFrame:
+    return models.forecast_monthly_net_revenue(metrics.net_revenue_by_month(staging(spark, data_dir).order_ledger))
+
+
+def predict_order_cancellation(spark, data_dir) -> DataFrame:
+    return models.predict_order_cancellation(staging(spark, data_dir))

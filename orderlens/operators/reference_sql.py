@@ -613,3 +613,17 @@ SELECT customer_id, rfm_recency_days, rfm_frequency, rfm_monetary,
        CAST(1 + (5 * a) // n AS VARCHAR) || CAST(1 + (5 * f) // n AS VARCHAR) || CAST(1 + (5 * m) // n AS VARCHAR)
          AS rfm_segment
 FROM ranked"""
+
+STREAM_VALID_ORDERS = VALID_ORDERS
+STREAM_DUPLICATE_CAPTURE_ALERTS = STAGING + """
+SELECT order_id, amount, COUNT(*) AS occurrences FROM captured GROUP BY order_id, amount HAVING COUNT(*) > 1"""
+STREAM_DAILY_REVENUE = STAGING + """
+SELECT order_date, total_orders, total_items_sold, gross_revenue, total_refunds, net_revenue, total_customers
+FROM daily"""
+MATERIALIZE_MARTS_BY_MONTH = STAGING + """
+SELECT 'daily_revenue' AS mart, strftime(order_date, '%Y-%m') AS order_month, COUNT(*) AS row_count
+FROM daily GROUP BY 2
+UNION ALL
+SELECT 'monthly_revenue', order_month, COUNT(DISTINCT order_month) FROM ledger GROUP BY 2
+UNION ALL
+SELECT 'fact_orders', order_month, COUNT(*) FROM ledger GROUP BY 2"""

@@ -41,3 +41,9 @@ def test_report_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, getattr(ref, name.upper()))
+
+
+@pytest.mark.parametrize("name", ["stream_valid_orders", "stream_duplicate_capture_alerts", "stream_daily_revenue",
+                                  "materialize_marts_by_month"])
+def test_streams_and_layers_match_sql(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, getattr(ref, name.upper()))
