@@ -303,8 +303,8 @@ def basket_pairs(spark, data_dir, min_orders: int = 20) -> DataFrame:
 
 # Loading delivered files -------------------------------------------------------------------------
 
-# Deliveries taken per run by the restartable ingest.
-DELIVERIES_PER_RUN = 25
+# The restartable ingest demonstration splits the pending deliveries into this many runs.
+RESUME_RUNS = 3
 
 
 def quarantine_bad_lines(spark, data_dir) -> DataFrame:
@@ -326,8 +326,10 @@ def resume_ingest_after_stop(spark, data_dir, target: str | None = None) -> Data
     """Ingest in bounded runs after a run that stopped before committing its batch."""
     landing = RawTables.load(spark, data_dir).landing_rows()
     target = target or scratch_path(spark, "ingest")
-    _ingest.ingest(landing, target, max_deliveries=DELIVERIES_PER_RUN, stop_before_commit=True)
-    store = _ingest.ingest_until_done(landing, target, max_deliveries=DELIVERIES_PER_RUN)
+    deliveries = landing.select("source_file", "received_at").distinct().count()
+    per_run = max(1, -(-deliveries // RESUME_RUNS))
+    _ingest.ingest(landing, target, max_deliveries=per_run, stop_before_commit=True)
+    store = _ingest.ingest_until_done(landing, target, max_deliveries=per_run)
     return store.report()
 
 

@@ -84,26 +84,26 @@ def new_vs_returning_revenue_by_month(ledger: DataFrame) -> DataFrame:
 
 
 def count_strictly_below(df: DataFrame, value: str, out: str, *, descending: bool = False,
-                         partitions: int | None = None) -> DataFrame:
+                         buckets: int = 64) -> DataFrame:
     """Add ``out``: how many rows of ``df`` have a value strictly below (or above) their own.
 
-    Rows are first counted per distinct value. The distinct values are range-partitioned, so each
-    task ranks one value range and equal values share a task; per-range totals (one row per
-    range) give each range its offset. No step sees all rows in one task, and the result is
-    exact.
+    Exact, and no task sees all rows: rows are first counted per distinct value; approximate
+    quantiles of the values cut them into ``buckets`` ranges (equal values always share one);
+    per-bucket totals (one row per bucket) give each bucket its offset, and a window inside each
+    bucket adds the counts of smaller values.
     """
     key = F.col(value) if not descending else -F.col(value)
     counts = df.groupBy(key.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, "_v").withColumn("_part", F.spark_partition_id())
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
-    before = Window.partitionBy("_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    per_part = ranged.groupBy("_part").agg(F.sum("_n").alias("_part_n"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_part", F.coalesce(F.sum("_part_n").over(earlier), F.lit(0)).alias("_offset"))
-    ranks = local.join(offsets, "_part", "inner").select(
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = counts.agg(F.percentile_approx("_v", fractions, 1000)).scalar()
+    bucketed = counts.withColumn("_bounds", bounds).withColumn(
+        "_b", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))).drop("_bounds")
+    before = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    local = bucketed.withColumn("_local", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    per_bucket = bucketed.groupBy("_b").agg(F.sum("_n").alias("_bucket_n"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_b", F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranks = local.join(offsets, "_b", "inner").select(
         "_v", (F.col("_local") + F.col("_offset")).cast("bigint").alias(out)
     )
     return df.join(ranks, key == F.col("_v"), "inner").drop("_v")
@@ -118,6 +118,9 @@ def rfm_quintile_scores(summary: DataFrame) -> DataFrame:
     buyers = summary.where(F.col("total_valid_orders") > 0).select(
         "customer_id", "rfm_recency_days", "rfm_frequency", "rfm_monetary"
     )
+    # Cut the lineage once: the three ranks and the total all read the same buyers.
+    ensure_checkpoint_dir(buyers.sparkSession)
+    buyers = buyers.checkpoint(eager=True)
     ranked = count_strictly_below(buyers, "rfm_recency_days", "_a", descending=True)
     ranked = count_strictly_below(ranked, "rfm_frequency", "_b")
     ranked = count_strictly_below(ranked, "rfm_monetary", "_c")

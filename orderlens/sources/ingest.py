@@ -272,10 +272,19 @@ class IngestStore:
         return log.select(*REPORT_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
-        return self.committed("quarantine")
+        """Committed bad records with their reason."""
+        records = self.committed("records")
+        if records is None:
+            return None
+        return records.where(F.col("bad_reason").isNotNull()).select(
+            "source_file", "received_at", "line_number", "entity", F.col("bad_reason").alias("reason"), "line")
 
     def records(self, entity: str) -> DataFrame | None:
-        return self.committed(f"records_{entity}")
+        """Committed good records of one entity, typed, with their delivery coordinates."""
+        records = self.committed("records")
+        if records is None:
+            return None
+        return good_records(records.where(F.col("entity") == entity), entity)
 
 
 def pending_deliveries(landing: DataFrame, store: IngestStore, max_deliveries: int | None) -> DataFrame:
@@ -310,9 +319,9 @@ def ingest(landing: DataFrame, target: str, max_deliveries: int | None = None,
     batch_id = uuid.uuid4().hex
     parsed = parse_deliveries(landing, batch)
     stamp = F.lit(batch_id).alias("batch_id")
-    bad_records(parsed).select("*", stamp).write.mode("append").parquet(store.path("quarantine"))
-    for entity, df in parsed.items():
-        good_records(df, entity).select("*", stamp).write.mode("append").parquet(store.path(f"records_{entity}"))
+    # one wide table for every entity's records, good and bad, written in one job
+    records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parsed.values())
+    records.select("*", stamp).write.mode("append").partitionBy("entity").parquet(store.path("records"))
     if stop_before_commit:
         return 0
     log = delivery_report(batch, parsed).join(

@@ -25,7 +25,8 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    return conform(spark.read.parquet(os.path.join(folder, f"{name}.parquet")), schema)
+    """Read ``<folder>/<name>.parquet`` with the declared schema (no schema inference pass)."""
+    return conform(spark.read.schema(schema).parquet(os.path.join(folder, f"{name}.parquet")), schema)
 
 
 @dataclass
