@@ -390,9 +390,11 @@ def incremental_mart_refresh(spark, data_dir, folder: str | None = None) -> Data
     folder = folder or scratch_path(spark, "marts")
     before = RawTables.load(spark, data_dir)
     before_stg = Staging(before)
+    layers.materialize_shared(before_stg, os.path.join(folder, "_before"))
     layers.write_marts(before_stg, folder)
     store = _ingest.ingest_until_done(before.landing_rows(), os.path.join(folder, "_ingest"))
     after_stg = Staging(tables_after_ingest(before, store))
+    layers.materialize_shared(after_stg, os.path.join(folder, "_after"))
     return layers.refresh_marts(before_stg, after_stg, touched_orders(store), folder)
 
 

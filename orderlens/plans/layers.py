@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,16 +87,33 @@ def publish_reporting_layers(raw: RawTables, folder: str, as_of: dt.date | None
     spark = raw.spark
     stg = Staging(raw)
     materialize_shared(stg, folder)
+    relations = reporting_relations(stg, as_of)
+    write_all({name: (df, os.path.join(folder, name)) for name, df in relations.items()})
     counts = []
-    for name, df in reporting_relations(stg, as_of).items():
-        path = os.path.join(folder, name)
-        df.write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
+    for name in relations:
+        table = spark.read.parquet(os.path.join(folder, name))
         table.createOrReplaceTempView(name)
         counts.append(table.agg(F.lit(name).alias("relation"), F.count(F.lit(1)).alias("row_count")))
     return reduce(DataFrame.unionByName, counts)
 
 
+# Independent writes submitted together; each is its own Spark job and they share the executors.
+CONCURRENT_WRITES = 4
+
+
+def write_all(outputs: dict[str, tuple[DataFrame, str]], partition_by: str | None = None) -> None:
+    """Write several relations at once (overwrite); an error in any write is raised."""
+    def write(item):
+        df, path = item
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        list(pool.map(write, outputs.values()))
+
+
 # Month-partitioned marts ------------------------------------------------------------------------
 
 MART_NAMES = ("daily_revenue", "monthly_revenue", "fact_orders")
@@ -115,14 +133,14 @@ def write_marts(stg: Staging, folder: str, months: DataFrame | None = None) -> N
     Without ``months`` each mart is replaced whole. With ``months`` only those month partitions
     are rewritten (dynamic partition overwrite); the others are left untouched.
     """
-    for name, df in mart_frames(stg).items():
-        path = os.path.join(folder, name)
-        if months is None:
-            df.write.mode("overwrite").partitionBy("order_month").parquet(path)
-        else:
-            changed = df.join(months, "order_month", "left_semi")
-            (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("order_month").parquet(path))
+    frames = mart_frames(stg)
+    if months is None:
+        write_all({name: (df, os.path.join(folder, name)) for name, df in frames.items()}, "order_month")
+        return
+    for name, df in frames.items():
+        changed = df.join(months, "order_month", "left_semi")
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("order_month").parquet(os.path.join(folder, name)))
 
 
 def read_mart(spark: SparkSession, folder: str, name: str, columns: list[str]) -> DataFrame:
