@@ -442,3 +442,14 @@ def forecast_monthly_net_revenue(spark, data_dir) -> DataFrame:
 
 def predict_order_cancellation(spark, data_dir) -> DataFrame:
     return models.predict_order_cancellation(staging(spark, data_dir))
+
+
+# Further reports ------------------------------------------------------------------------------------
+
+def payment_failure_rate_by_method(spark, data_dir) -> DataFrame:
+    return payments.payment_failure_rate_by_method(staging(spark, data_dir))
+
+
+def refund_aging_by_month(spark, data_dir) -> DataFrame:
+    stg = staging(spark, data_dir)
+    return timeseries.refund_aging_by_month(stg.raw.distinct("raw_refunds"), stg.order_ledger)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import CANCELED, exact_ratio, money, month_key, zero_money
+from orderlens.functions.expressions import CANCELED, CAPTURED, exact_ratio, money, month_key, zero_money
 from orderlens.operators.staging import Staging
 
 
@@ -94,3 +94,25 @@ def cancel_rate_by_month(stg: Staging) -> DataFrame:
         (F.col("orders") - F.col("canceled") - F.col("valid")).alias("other"),
         exact_ratio("canceled", "orders", 2, num_scale=0, factor=100).alias("cancel_pct"),
     )
+
+
+def payment_failure_rate_by_method(stg: Staging) -> DataFrame:
+    """Payment attempts per payment month and method by outcome, with the failure rate.
+
+    Counts distinct payment rows of any order (valid or not); NULL dates and methods are groups.
+    Statuses compare exactly, so 'Captured' counts as other.
+    """
+    status = F.col("payment_status")
+    per_method = stg.raw.distinct("raw_payments").groupBy(
+        month_key("payment_date").alias("payment_month"), "payment_method"
+    ).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(status == CAPTURED).alias("captured"),
+        F.count_if(status == "failed").alias("failed"),
+        F.count_if(status == "authorized").alias("authorized"),
+    )
+    return per_method.select(
+        "payment_month", "payment_method", "attempts", "captured", "failed", "authorized",
+        (F.col("attempts") - F.col("captured") - F.col("failed") - F.col("authorized")).alias("other"),
+        exact_ratio("failed", "attempts", 1, num_scale=0, factor=100).alias("failure_pct"),
+    )

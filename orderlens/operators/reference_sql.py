@@ -627,3 +627,31 @@ UNION ALL
 SELECT 'monthly_revenue', order_month, COUNT(DISTINCT order_month) FROM ledger GROUP BY 2
 UNION ALL
 SELECT 'fact_orders', order_month, COUNT(*) FROM ledger GROUP BY 2"""
+
+PAYMENT_FAILURE_RATE_BY_METHOD = STAGING + f""",
+per_method AS (
+  SELECT strftime(payment_date, '%Y-%m') AS payment_month, payment_method, COUNT(*) AS attempts,
+         COUNT(*) FILTER (WHERE payment_status = 'captured') AS captured,
+         COUNT(*) FILTER (WHERE payment_status = 'failed') AS failed,
+         COUNT(*) FILTER (WHERE payment_status = 'authorized') AS authorized
+  FROM payments_d GROUP BY 1, 2)
+SELECT payment_month, payment_method, attempts, captured, failed, authorized,
+       attempts - captured - failed - authorized AS other,
+       {ratio('failed', 'attempts', 1, sa=0, factor=100)} AS failure_pct
+FROM per_method"""
+
+REFUND_AGING_BY_MONTH = STAGING + f""",
+aged AS (
+  SELECT l.order_month, r.amount, r.refund_date, r.refund_date - l.order_date AS age
+  FROM refunds_d r JOIN ledger l ON r.order_id = l.order_id),
+per_month AS (
+  SELECT order_month, COUNT(*) AS refunds,
+         COALESCE(CAST(SUM(amount) AS DECIMAL(38,2)), 0)::DECIMAL(38,2) AS refunded_amount,
+         SUM(age) AS age_sum, COUNT(age) AS dated,
+         COUNT(*) FILTER (WHERE age <= 30) AS within_30_days, COUNT(*) FILTER (WHERE age <= 60) AS within_60_days,
+         COUNT(*) FILTER (WHERE age <= 90) AS within_90_days, COUNT(*) FILTER (WHERE age > 90) AS later,
+         COUNT(*) FILTER (WHERE refund_date IS NULL) AS undated
+  FROM aged GROUP BY order_month)
+SELECT order_month, refunds, refunded_amount, {ratio('age_sum', 'dated', 2, sa=0)} AS avg_age_days,
+       within_30_days, within_60_days, within_90_days, later, undated
+FROM per_month"""

@@ -139,3 +139,31 @@ def median_ticket_by_month(ledger: DataFrame) -> DataFrame:
         exact_ratio(F.col("_low") + F.col("_high"), F.lit(2), 2).alias("median_ticket"),
         exact_ratio("_gross", "orders", 2).alias("avg_ticket"),
     )
+
+
+# Refund age buckets in days after the order date: (label, upper bound inclusive).
+REFUND_AGE_BUCKETS = (("within_30_days", 30), ("within_60_days", 60), ("within_90_days", 90))
+
+
+def refund_aging_by_month(refunds: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How long after the order its refunds arrive, per order month of ledger orders.
+
+    Over distinct refund rows: refunds, refunded amount (NULL skipped, 0 when none), mean age in
+    days (exact, 2 decimals), cumulative counts within 30, 60 and 90 days, later ones and undated.
+    """
+    joined = refunds.join(ledger.select("order_id", "order_month", "order_date"), "order_id", "inner")
+    age = F.datediff("refund_date", "order_date")
+    per_month = joined.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.coalesce(money(F.sum("amount")), zero_money()).alias("refunded_amount"),
+        F.sum(age).alias("_age_sum"),
+        F.count(age).alias("_dated"),
+        *[F.count_if(age <= bound).alias(label) for label, bound in REFUND_AGE_BUCKETS],
+        F.count_if(age > REFUND_AGE_BUCKETS[-1][1]).alias("later"),
+        F.count_if(F.col("refund_date").isNull()).alias("undated"),
+    )
+    return per_month.select(
+        "order_month", "refunds", "refunded_amount",
+        exact_ratio("_age_sum", "_dated", 2, num_scale=0).alias("avg_age_days"),
+        *[label for label, _ in REFUND_AGE_BUCKETS], "later", "undated",
+    )

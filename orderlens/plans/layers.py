@@ -41,9 +41,9 @@ def check_required(raw: RawTables) -> None:
 def materialize_shared(stg: Staging, folder: str) -> None:
     """Write the shared staging frames and make ``stg`` read them back from then on."""
     spark = stg.raw.spark
-    for name in SHARED:
-        path = os.path.join(folder, "_staging", name)
-        getattr(stg, name).write.mode("overwrite").parquet(path)
+    paths = {name: os.path.join(folder, "_staging", name) for name in SHARED}
+    write_all({name: (getattr(stg, name), path) for name, path in paths.items()})
+    for name, path in paths.items():
         stg.__dict__[name] = spark.read.parquet(path)
     stg.__dict__["order_ledger"] = stg.ledger_full.drop("status")
 

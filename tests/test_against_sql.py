@@ -27,7 +27,7 @@ REPORTS = [
     "rolling_7_day_revenue", "days_between_orders", "late_refund_restatements", "reconcile_captured_vs_gross",
     "captured_without_duplicates", "order_value_bands", "median_ticket_by_month",
     "new_vs_returning_revenue_by_month", "country_category_revenue", "product_daily_revenue", "basket_pairs",
-    "rfm_quintile_scores",
+    "rfm_quintile_scores", "payment_failure_rate_by_method", "refund_aging_by_month",
 ]
 
 
