@@ -7,17 +7,13 @@ deliveries with odd lines, and on the sf0.01 landing lines.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import re
 import tempfile
 from collections import Counter
 
-import pytest
-from pyspark.sql import functions as F
-
 from orderlens.sources import ingest
 from orderlens.sources.schemas import LANDING_ROWS, RAW_SCHEMAS, REQUIRED, ENTITY_TABLES
-from orderlens.sources.tables import RawTables, read_table
+from orderlens.sources.tables import read_table
 
 T0 = dt.datetime(2026, 1, 2, 8, 0, 0)
 
@@ -92,7 +88,7 @@ def python_reason(entity: str, line: str):
 # Made-up deliveries for the test, with odd lines of every kind.
 ODD_LINES = {
     "payments 2026-01-02 s01.csv": [
-        "﻿payment_id,order_id,payment_date,payment_method,payment_status,amount",
+        "\ufeffpayment_id,order_id,payment_date,payment_method,payment_status,amount",
         "P1,O1,2026-01-02,pix,captured,10.50",
         'P2,O2,2026-01-02,"credit,card",captured,"7.5"',
         "P3,O3,2026-02-30,pix,captured,1.00",
