@@ -88,15 +88,17 @@ def load_csv_tables(spark: SparkSession, paths: dict[str, str], target: str) ->
 
 
 def create_raw_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
-    """Create (or replace) the six raw tables in the catalog as Parquet tables under ``location``,
-    with their declared schemas and descriptions; returns the table names."""
+    """Register the six raw tables in the catalog as Parquet tables under ``location``, with their
+    declared schemas and descriptions; returns the table names. A table that already exists is
+    left as it is (nothing is dropped)."""
     names = []
     for table, schema in RAW_SCHEMAS.items():
         name = f"{database}.{table}" if database else table
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        names.append(name)
+        if spark.catalog.tableExists(name):
+            continue
         spark.catalog.createTable(
             name, path=os.path.join(location, table), source="parquet", schema=schema,
             description=DESCRIPTIONS[table],
         )
-        names.append(name)
     return names
