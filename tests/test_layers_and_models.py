@@ -11,6 +11,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -118,3 +119,16 @@ def test_segments_and_forecast_shapes(spark, sf001):
     future = [r for r in fc if r.is_forecast]
     assert len(future) == 3 and all(r.forecast is not None and math.isfinite(r.forecast) for r in future)
     assert max(r.order_month for r in fc if not r.is_forecast) < min(r.order_month for r in future)
+
+
+def test_publish_checks_required_columns_before_writing(spark, sf001):
+    raw = RawTables.load(spark, sf001)
+    # a made-up order row without its required customer id
+    broken = raw.orders.unionByName(
+        spark.createDataFrame([("O-missing", None, None, "placed", None)], raw.orders.schema))
+    frames = {**raw.by_name(), "raw_orders": broken}
+    folder = tempfile.mkdtemp(prefix="published-")
+    with pytest.raises(layers.MissingRequiredValues) as err:
+        layers.publish_reporting_layers(RawTables.from_frames(frames), folder)
+    assert "raw_orders.customer_id: 1" in str(err.value) and "raw_orders.order_date: 1" in str(err.value)
+    assert os.listdir(folder) == []
