@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe_codec, exact_dedup, sharding, token_counts, url_rules
+from orderlens.llm import bpe_codec, exact_dedup, ngram_join, sharding, token_counts, url_rules
 
 SHARDS = 40
 TOKENIZER = "byte_bpe_50k.json"
@@ -31,6 +31,11 @@ def tokenizer_file(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 3-word shingles are at least 90 % alike."""
+    return ngram_join.similar_documents(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file())
