@@ -161,3 +161,21 @@ def similar_documents(
         F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
         "set_id",
     )
+
+
+def drop_similar_documents(
+    docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: that with the smallest key.
+
+    Documents without words all stay. Where rows repeat a key with its text, one of them stays.
+    """
+    # The text's hash tells rows apart that share a key, and NULL keys from each other.
+    keys = docs.withColumn("id", F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    groups = similar_documents(keys.select("id", F.col(text).alias("text")), words, percent, "id", "text")
+    kept = groups.filter(F.col("id") == F.col("component_id")).groupBy("id").agg(F.count("*").alias("rows"))
+    kept = write_shared(kept.select("id.key", F.col("id.text").alias("text"), "rows"), "kept-documents")
+    same = docs[key].eqNullSafe(kept["key"]) & (F.xxhash64(docs[text]) == kept["text"])
+    result = docs.join(kept, same, "left_semi")
+    # Without repeated rows there is nothing to drop, which saves moving all texts.
+    return result if kept.filter("rows > 1").isEmpty() else result.dropDuplicates([key, text])

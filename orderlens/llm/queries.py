@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe_codec, exact_dedup, ngram_join, sharding, token_counts, url_rules
+from orderlens.llm import (
+    bpe_codec,
+    decontamination,
+    exact_dedup,
+    line_templates,
+    ngram_join,
+    personal_data,
+    quality,
+    sharding,
+    token_counts,
+    url_rules,
+)
 
 SHARDS = 40
 TOKENIZER = "byte_bpe_50k.json"
@@ -36,11 +47,40 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_documents(read_table(spark, folder, "documents"), words=3, percent=90)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages that documents hold, one row for each document and passage."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    marked = decontamination.mark_leaks(docs, read_table(spark, folder, "benchmark"))
+    return marked.select("doc_id", F.inline("leaks"))
+
+
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file())
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: numbers of matches, all spans, and a digest of the fixed forms'."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    digest = F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two documents in three."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    scored = quality.score_quality(docs, model)
+    held_out = quality.is_held_out(F.col("doc_id")).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_template_lines(docs)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule that decides on each page's URL, and the verdict."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
