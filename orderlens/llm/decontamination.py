@@ -24,8 +24,10 @@ from orderlens.llm.word_hashes import chunks, hash_words, mix, text_buffers
 DIMENSIONS = 64
 _SPARE_DIMENSIONS = 16
 # Words of a document's window; windows start at every half of one.
-WINDOW = 32
-MIN_COSINE = 0.45
+WINDOW = 64
+# A window is near to a passage when its vector points the same way and reaches this far along the
+# passage's own vector. Windows of common words alone are short and reach no passage.
+MIN_COSINE, MIN_REACH = 0.4, 0.45
 # Share of a passage's words, in order, that makes a copy; and one that does with the passage's end.
 COPIED, PARAPHRASED = 0.8, 0.5
 ANSWER_WORDS = 4
@@ -108,17 +110,22 @@ def latent_words(benchmark: DataFrame, vocabulary: np.ndarray, weights: np.ndarr
     return left[:, :dimensions].astype(np.float32)
 
 
-def common_words(passage: np.ndarray, words: np.ndarray) -> int:
-    """Length of the longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
+def word_places(passage: np.ndarray) -> dict[int, int]:
+    """For each word of a passage, a number with a bit set at each of its places."""
     places: dict[int, int] = {}
     for k, word in enumerate(passage.tolist()):
         places[word] = places.get(word, 0) | 1 << k
-    full = (1 << len(passage)) - 1
-    row = full
-    for word in words.tolist():
-        met = row & places.get(word, 0)
-        row = (row + met | row - met) & full
-    return len(passage) - row.bit_count()
+    return places
+
+
+def common_words(places: dict[int, int], length: int, words: list[int]) -> int:
+    """Length of the longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
+    full = row = (1 << length) - 1
+    for word in words:
+        if word in places:
+            met = row & places[word]
+            row = (row + met | row - met) & full
+    return length - row.bit_count()
 
 
 class _Retrieval:
@@ -134,7 +141,10 @@ class _Retrieval:
                 self.owners.append(k)
                 rows.append(self.vectors[np.searchsorted(vocabulary, words[start : start + WINDOW])].sum(0))
         self.owners = np.array(self.owners, np.int64)
-        self.queries = self._unit(np.array(rows, np.float32)).T
+        rows = np.array(rows, np.float32)
+        self.lengths = np.linalg.norm(rows, axis=1)
+        self.queries = self._unit(rows).T
+        self.places = [(word_places(p), word_places(p[-ANSWER_WORDS:])) for p in passages]
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
@@ -149,14 +159,19 @@ class _Retrieval:
         half = WINDOW // 2
         sums = np.add.reduceat(self.vectors[at], np.arange(0, len(words), half))
         sums[:-1] += sums[1:]
-        near, query = np.nonzero(self._unit(sums) @ self.queries >= MIN_COSINE)
+        reach = sums @ self.queries
+        near, query = np.nonzero(reach >= MIN_REACH * self.lengths)
+        close = reach[near, query] >= MIN_COSINE * np.linalg.norm(sums, axis=1)[near]
+        near, query = near[close], query[close]
         best: dict[int, dict] = {}
         for window, k in sorted(set(zip(near.tolist(), self.owners[query].tolist(), strict=True))):
-            passage = self.passages[k]
-            around = slice(max(window * half - len(passage), 0), (window + 2) * half + len(passage))
-            share = common_words(passage, words[around]) / len(passage)
-            answered = common_words(passage[-ANSWER_WORDS:], words[around]) == min(ANSWER_WORDS, len(passage))
-            if (share >= COPIED or share >= PARAPHRASED and answered) and share > best.get(k, {"share": 0})["share"]:
+            size, answer = len(self.passages[k]), min(ANSWER_WORDS, len(self.passages[k]))
+            around = words[max(window * half - size, 0) : (window + 2) * half + size].tolist()
+            share = common_words(self.places[k][0], size, around) / size
+            if share < PARAPHRASED or k in best and share <= best[k]["share"]:
+                continue
+            answered = common_words(self.places[k][1], answer, around) == answer
+            if share >= COPIED or answered:
                 best[k] = {"item_id": self.items[k], "share": share, "answered": answered}
         return list(best.values())
 

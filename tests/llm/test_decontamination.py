@@ -49,7 +49,7 @@ def test_common_words_is_the_longest_common_subsequence():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
-        assert leaks.common_words(a, b) == table[-1, -1]
+        assert leaks.common_words(leaks.word_places(a), len(a), b.tolist()) == table[-1, -1]
 
 
 def test_empty_tables(spark, documents):
