@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.storage import write_shared
+
 # Leading tokens that a template fixes at least: shorter lines are compared whole. Of longer lines the
 # first half is fixed.
 DEPTH = 8
@@ -23,13 +25,19 @@ MIN_FORMS = 5
 _LENGTH_CLASSES = 4
 
 
-def line_template(line: Column) -> Column:
-    """The leaf of the template tree that ``line`` reaches; NULL for a line without tokens."""
-    trimmed = F.regexp_replace(F.trim(F.regexp_replace(line, r"[\x09-\x0D\x20]+", " ")), r"[^ ]*[0-9][^ ]*", "<*>")
-    spaces = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit("")))
-    fixed = F.greatest(F.lit(DEPTH), F.ceil((spaces + 1) / 2)).cast("int")
-    leaf = F.xxhash64(spaces, F.call_function("substring_index", trimmed, F.lit(" "), fixed))
-    return F.when(F.length(trimmed) > 0, leaf)
+def with_template(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``template``, the leaf of the tree that ``line`` reaches; lines without tokens go.
+
+    The steps are columns of their own, so that each is computed once for a line.
+    """
+    spaced = F.trim(F.regexp_replace("line", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    masked = F.when(F.col("spaced").rlike("[0-9]"), F.regexp_replace("spaced", r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "<*>"))
+    spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit("")))
+    fixed = F.greatest(F.lit(DEPTH), F.ceil((F.col("spaces") + 1) / 2)).cast("int")
+    leading = F.call_function("substring_index", F.col("masked"), F.lit(" "), fixed)
+    steps = lines.withColumn("spaced", spaced).filter("spaced <> ''")
+    steps = steps.withColumn("masked", F.coalesce(masked, "spaced")).withColumn("spaces", spaces)
+    return steps.withColumn("template", F.xxhash64("spaces", leading)).drop("line", "spaced", "masked", "spaces")
 
 
 def _lines(text: Column) -> Column:
@@ -49,7 +57,7 @@ def drop_template_lines(docs: DataFrame, text: str = "text", min_forms: int = MI
     keyed = keyed.select("text", F.xxhash64("text").alias("text_key"), F.length("text").alias("size"), F.size(_lines(F.col("text"))).alias("n_lines"))
     form = F.xxhash64("n_lines", F.floor(F.log2("size") * _LENGTH_CLASSES))
     lines = keyed.select("text_key", "size", form.alias("form"), F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-    lines = lines.select("text_key", "size", "form", "line_no", line_template(F.col("line")).alias("template")).filter("template IS NOT NULL")
+    lines = write_shared(with_template(lines), "line-templates")
     recurring = lines.groupBy("template").agg(F.count_distinct("form").alias("forms")).filter(F.col("forms") >= min_forms)
     dropped = (
         lines.join(recurring, "template", "left_semi").groupBy("text_key", "size").agg(F.collect_set("line_no").alias("dropped"))
