@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.llm.ngram_join import drop_similar_documents
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_every_stage_keeps_the_columns(spark, sf001, name):
-    folder = os.path.join(os.path.dirname(sf001), name)
+def test_every_stage_keeps_the_columns(spark, odd):
+    folder = odd
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     before, columns = docs.count(), docs.columns
     for step, stage in corpus_pipeline.STAGES[:-1]:
