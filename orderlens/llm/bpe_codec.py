@@ -28,8 +28,9 @@ from orderlens.llm.pieces import by_bytes, split_pieces
 
 # Entries of the lexicon: a bound on its size (about 2 MB), not on the words that can be encoded.
 LEXICON_WORDS = 50_000
-# Distinct words whose ids a task remembers between batches (some 150 bytes each).
-_REMEMBERED = 400_000
+# Distinct words whose ids a worker remembers, also from one task to the next (some 150 bytes each).
+_REMEMBERED = 700_000
+_known: dict[int, dict[str, bytes]] = {}
 
 
 def _tokenizer(definition: str):
@@ -93,7 +94,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: str, text: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
         held = Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r"))
-        known: dict[str, bytes] = {}
+        known = _known.setdefault(hash(definition.value), {})
         for batch in by_bytes(batches, text):
             texts = [split_pieces(x or "") for x in batch.column(text).to_pylist()]
             if len(known) > _REMEMBERED:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.pieces import by_bytes, split_pieces
 
-# Distinct pieces whose length a task remembers between batches (some 100 bytes each).
-_REMEMBERED = 500_000
+# Distinct pieces whose length a worker remembers, also from one task to the next (some 100 bytes each).
+_REMEMBERED = 700_000
+_known: dict[int, dict[str, int]] = {}
 
 
 def count_tokens(
@@ -36,7 +37,7 @@ def count_tokens(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known: dict[str, int] = {}
+        known = _known.setdefault(hash(definition.value), {})
         for batch in by_bytes(batches, "text"):
             texts = [split_pieces(x) for x in batch.column("text").to_pylist()]
             if len(known) > _REMEMBERED:
