@@ -104,11 +104,6 @@ def exact_ratio(
     return F.when(b == 0, F.lit(None).cast(f"decimal(38,{digits})")).otherwise(scaled)
 
 
-def round_half_away(x: Column | str, digits: int, scale: int) -> Column:
-    """Round a decimal with ``scale`` places to ``digits`` places, halves away from zero."""
-    return exact_ratio(x, F.lit(1), digits, num_scale=scale)
-
-
 def sorted_distinct_list(c: Column | str) -> Column:
     """Aggregate: distinct non-NULL values sorted by code point, joined by ',' with no space;
     NULL when there are none. The set holds distinct labels only, so it stays small."""

@@ -307,8 +307,15 @@ def basket_pairs(spark, data_dir, min_orders: int = 20) -> DataFrame:
 RESUME_RUNS = 3
 
 
-def quarantine_bad_lines(spark, data_dir) -> DataFrame:
-    return _ingest.quarantine_bad_lines(RawTables.load(spark, data_dir).landing_rows())
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write a job's result as a table and return what the table holds."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def quarantine_bad_lines(spark, data_dir, target: str | None = None) -> DataFrame:
+    bad = _ingest.quarantine_bad_lines(RawTables.load(spark, data_dir).landing_rows())
+    return _stored(bad, target or scratch_path(spark, "quarantine"))
 
 
 def load_raw_tables(spark, data_dir, target: str | None = None) -> DataFrame:
@@ -317,8 +324,9 @@ def load_raw_tables(spark, data_dir, target: str | None = None) -> DataFrame:
 
 
 def ingest_daily_files(spark, data_dir, target: str | None = None) -> DataFrame:
-    landing = RawTables.load(spark, data_dir).landing_rows()
-    store = _ingest.ingest_until_done(landing, target or scratch_path(spark, "ingest"))
+    raw = RawTables.load(spark, data_dir)
+    store = _ingest.ingest_until_done(raw.landing_rows(), target or scratch_path(spark, "ingest"))
+    _ingest.publish_ingested(store, raw)
     return store.report()
 
 
@@ -333,9 +341,11 @@ def resume_ingest_after_stop(spark, data_dir, target: str | None = None) -> Data
     return store.report()
 
 
-def upsert_orders_from_files(spark, data_dir) -> DataFrame:
+def upsert_orders_from_files(spark, data_dir, target: str | None = None) -> DataFrame:
     raw = RawTables.load(spark, data_dir)
-    return _ingest.current_orders(raw.distinct("raw_orders"), _ingest.good_delivered(raw.landing_rows(), "orders"))
+    delivered = _ingest.good_delivered(raw.landing_rows(), "orders")
+    merged = _ingest.current_orders(raw.distinct("raw_orders"), delivered)
+    return _stored(merged, target or scratch_path(spark, "orders"))
 
 
 def merge_customer_changes(spark, data_dir) -> DataFrame:

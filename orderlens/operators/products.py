@@ -148,5 +148,5 @@ def basket_pairs(stg: Staging, min_orders: int = 20, block_size: int = 256) -> D
         "orders_a",
         "orders_b",
         (F.col("orders_together") * F.lit(n_orders).cast("double")
-         / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+         / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
     )

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Streaming state (row keys for copy detection, per-order aggregates) lives on local disk in RocksDB
+# instead of the JVM heap, so it can grow with the data.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 # Settings every job relies on: UTC for the landing and override timestamps, adaptive execution for
 # runtime re-planning of joins, partition counts and skewed partitions.
@@ -16,10 +22,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Streaming state (row keys for copy detection, per-order aggregates) lives on local disk in
-    # RocksDB instead of the JVM heap, so it can grow with the data.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE[0]: STATE_STORE[1],
 }
 
 
@@ -46,7 +49,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
         raise ValueError("set spark.checkpoint.dir to a shared folder; jobs write intermediate tables there")
     folder = tempfile.mkdtemp(prefix="orderlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
@@ -54,6 +57,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and kept in the checkpoint folder, for work that reads it many times."""
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for a job's intermediate tables."""
     base = ensure_checkpoint_dir(spark)

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.sources.ingest import current_raw_table, publish_version
 from orderlens.sources.schemas import RAW_SCHEMAS, REQUIRED
+from orderlens.sources.tables import RawTables
 
 CORRUPT = "_corrupt_record"
 
@@ -51,13 +53,19 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def check_csv_table(df: DataFrame, table: str) -> DataFrame:
-    """One row: rows, unparseable rows and rows with a NULL in a required column."""
+    """One row: rows, unparseable rows and rows with a NULL in a required column.
+
+    Spark parses only the columns that a query uses, and a value it never parsed cannot be found
+    bad. The checksum uses all of them.
+    """
+    columns = [f.name for f in RAW_SCHEMAS[table].fields]
     required_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[table]])
     return df.agg(
         F.lit(table).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(CORRUPT).isNotNull()).alias("bad_rows"),
         F.count_if(F.col(CORRUPT).isNull() & required_null).alias("required_nulls"),
+        F.bit_xor(F.xxhash64(*columns)).alias("checksum"),
     )
 
 
@@ -73,7 +81,7 @@ def load_csv_tables(spark: SparkSession, paths: dict[str, str], target: str) ->
     # one row per table: small by construction
     rows = checks.collect()
     loaded = all(r.bad_rows == 0 and r.required_nulls == 0 for r in rows)
-    report = spark.createDataFrame(rows, checks.schema)
+    report = spark.createDataFrame(rows, checks.schema).drop("checksum")
     if loaded:
         version = uuid.uuid4().hex
         published = []
@@ -81,12 +89,15 @@ def load_csv_tables(spark: SparkSession, paths: dict[str, str], target: str) ->
             out = os.path.join(target, table, f"version={version}")
             df.drop(CORRUPT).write.mode("errorifexists").parquet(out)
             published.append((version, table, out))
-        manifest = spark.createDataFrame(published, "version string, table_name string, path string")
-        manifest.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(
-            os.path.join(target, "_versions"))
+        publish_version(spark, target, published)
     return report.withColumn("loaded", F.lit(loaded))
 
 
+def published_tables(spark: SparkSession, target: str) -> RawTables:
+    """The raw tables of the latest version published under ``target``, ready for every report."""
+    return RawTables.from_frames({table: current_raw_table(spark, target, table) for table in RAW_SCHEMAS})
+
+
 def create_raw_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
     """Register the six raw tables in the catalog as Parquet tables under ``location``, with their
     declared schemas and descriptions; returns the table names. A table that already exists is

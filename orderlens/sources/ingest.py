@@ -33,6 +33,7 @@ from orderlens.sources.landing import (
 )
 from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.schemas import ENTITY_TABLES, RAW_SCHEMAS
+from orderlens.sources.tables import RawTables
 
 DELIVERY = ["source_file", "received_at"]
 REPORT_COLUMNS = ["source_file", "received_at", "entity", "records", "good_records", "bad_records",
@@ -151,7 +152,7 @@ def customer_history(raw_customers: DataFrame, delivered: DataFrame) -> DataFram
         "customer_id", *[F.col(f"_c.{a}").alias(a) for a in attrs], F.lit(None).cast("date").alias("valid_from")
     )
     per_day = delivered.groupBy("customer_id", "file_date").agg(
-        F.max_by(F.struct(*attrs), F.struct("received_at", "line_number")).alias("_c")
+        F.max_by(F.struct(*attrs), F.struct("received_at", "line_number", "source_file")).alias("_c")
     ).select("customer_id", *[F.col(f"_c.{a}").alias(a) for a in attrs], F.col("file_date").alias("valid_from"))
     candidates = baseline.unionByName(per_day)
     ordered = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("valid_from"))
@@ -217,13 +218,21 @@ def load_raw_tables(landing: DataFrame, target: str) -> DataFrame:
             path = os.path.join(target, table, f"version={version}")
             df.select(*[f.name for f in schema.fields]).distinct().write.mode("errorifexists").parquet(path)
             rows.append((version, table, path))
-        manifest = spark.createDataFrame(rows, "version string, table_name string, path string")
-        manifest.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(
-            os.path.join(target, "_versions")
-        )
+        publish_version(spark, target, rows)
     return report.withColumn("loaded", F.lit(loaded))
 
 
+def publish_version(spark: SparkSession, target: str, tables: list[tuple[str, str, str]]) -> None:
+    """Make written tables, as (version, table, path), current together.
+
+    The entry is one file, which appears whole or not at all.
+    """
+    manifest = spark.createDataFrame(tables, "version string, table_name string, path string")
+    manifest.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+        os.path.join(target, "_versions")
+    )
+
+
 def current_raw_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The table of the most recently published full refresh."""
     versions = spark.read.parquet(os.path.join(target, "_versions"))
@@ -291,8 +300,12 @@ def pending_deliveries(landing: DataFrame, store: IngestStore, max_deliveries: i
     """Deliveries not in the log, in received_at order, with the repeated flag; at most
     ``max_deliveries`` of them when given."""
     seen = store.log()
-    all_deliveries = delivery_fingerprints(landing)
-    todo = all_deliveries if seen is None else all_deliveries.join(seen.select(*DELIVERY), DELIVERY, "left_anti")
+    # Logged deliveries are left out before any line is hashed. Files of entities that no table takes
+    # stay pending instead of being logged without their lines.
+    todo = landing.where(F.substring_index("source_file", " ", 1).isin(*DELIVERED_ENTITIES))
+    if seen is not None:
+        todo = todo.join(seen.select(*DELIVERY), DELIVERY, "left_anti")
+    todo = delivery_fingerprints(todo)
     if max_deliveries is not None:
         todo = todo.orderBy("received_at", "source_file").limit(max_deliveries)
     known = todo if seen is None else todo.unionByName(
@@ -327,7 +340,8 @@ def ingest(landing: DataFrame, target: str, max_deliveries: int | None = None,
     log = delivery_report(batch, parsed).join(
         batch.select(*DELIVERY, "file_date", "n_lines", "fp1", "fp2"), DELIVERY, "inner"
     )
-    log.select("*", stamp).write.mode("append").parquet(store.path("deliveries"))
+    # One file for the batch: it is committed whole or not at all.
+    log.select("*", stamp).repartition(1).write.mode("append").parquet(store.path("deliveries"))
     return n
 
 
@@ -338,6 +352,26 @@ def ingest_until_done(landing: DataFrame, target: str, max_deliveries: int | Non
     return IngestStore(landing.sparkSession, target)
 
 
+def publish_ingested(store: IngestStore, raw: RawTables) -> None:
+    """Store what the committed deliveries make of the raw tables, and make it current together.
+
+    Tables: the six raw tables with the deliveries merged in, ``customer_history`` and ``quarantine``.
+    """
+    merged = {table: ingested_table(store, raw.raw(table), entity) for entity, table in ENTITY_TABLES.items()
+              if entity in DELIVERED_ENTITIES}
+    merged["raw_products"] = raw.products
+    changes = store.records("customers")
+    if changes is not None:
+        merged |= {"customer_history": customer_history(raw.customers, changes), "quarantine": store.quarantine()}
+    version = uuid.uuid4().hex
+    tables = []
+    for name, frame in merged.items():
+        path = store.path("tables", name, f"version={version}")
+        frame.write.mode("errorifexists").parquet(path)
+        tables.append((version, name, path))
+    publish_version(store.spark, store.path("tables"), tables)
+
+
 def ingested_table(store: IngestStore, raw: DataFrame, entity: str) -> DataFrame:
     """A raw table extended by the committed delivered records: orders upserted, customers as
     their current versions, other entities appended with exact copies once."""

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from orderlens.sources.schemas import ENTITY_TABLES, RAW_SCHEMAS, REQUIRED
 
 # One CSV field: a quoted field (with "" escapes) or an unquoted run without commas or quotes.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive quantifiers take a field of any length without recursion.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*'
 # A whole well-formed line; anything else has an unbalanced or stray quote.
 LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
 # Each field of a well-formed line, found between line start or comma and comma or line end.

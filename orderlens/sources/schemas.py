@@ -88,8 +88,3 @@ ENTITY_TABLES: dict[str, str] = {
     "refunds": "raw_refunds",
     "products": "raw_products",
 }
-
-
-def ddl(table: str) -> str:
-    """The table's schema as a DDL string, for readers that take one."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table].fields)

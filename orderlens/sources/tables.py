@@ -73,6 +73,11 @@ class RawTables:
             spark=any_frame.sparkSession,
         )
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "RawTables":
+        """Read the raw tables from the catalog by name."""
+        return cls.from_frames({name: spark.table(f"{database}.{name}" if database else name) for name in RAW_SCHEMAS})
+
     def by_name(self) -> dict[str, DataFrame]:
         return {
             "raw_customers": self.customers,

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import CAPTURED, money, month_key, zero_money
 from orderlens.operators.staging import is_valid_status
+from orderlens.session import STATE_STORE
 from orderlens.sources import ingest as batch_ingest
 from orderlens.sources.schemas import LANDING_ROWS, RAW_SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema=None) -> DataFrame:
-    """A raw table read as a stream of files: ``<folder>/<table>.parquet`` and every later
-    arrival named ``<folder>/<table>-<suffix>.parquet``."""
+    """A raw table read as a stream: ``<folder>/<table>.parquet`` and every later arrival named
+    ``<folder>/<table>-<suffix>.parquet``, each a single file or a folder of part files."""
     return (spark.readStream.schema(schema or RAW_SCHEMAS[table])
-            .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}").parquet(folder))
+            .parquet(os.path.join(folder, f"{{{table}.parquet,{table}-*.parquet}}")))
 
 
 class BatchSink:
@@ -36,7 +37,15 @@ class BatchSink:
         self.path = path
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        df.write.mode("overwrite").parquet(self.batch_path(batch_id))
+
+    def batch_path(self, batch_id: int) -> str:
+        return os.path.join(self.path, f"batch_id={batch_id}")
+
+    def store(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write a micro-batch and return what was written, so that its state is computed once."""
+        self.write(df, batch_id)
+        return df.sparkSession.read.schema(df.schema).parquet(self.batch_path(batch_id))
 
     def latest(self, spark: SparkSession, keys: list[str], upto: int | None = None) -> DataFrame:
         """The newest row of every key over all written batches (up to ``upto``)."""
@@ -49,7 +58,11 @@ class BatchSink:
 
 
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
-    """Run a streaming query over everything available now, then stop."""
+    """Run a streaming query over everything available now, then stop.
+
+    Its state holds row keys and orders without bound, so it is kept in RocksDB on any session.
+    """
+    stream.sparkSession.conf.set(*STATE_STORE)
     query = (stream.writeStream.outputMode(mode).foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -156,7 +169,7 @@ class DailyRevenueSink:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        self.orders.write(updates, batch_id)
+        updates = self.orders.store(updates, batch_id)
         state = self.orders.latest(spark, ["order_id"], upto=batch_id)
         touched = spark.read.parquet(self.orders.path).where(F.col("batch_id") <= batch_id).join(
             updates.select("order_id"), "order_id", "left_semi"
@@ -201,7 +214,7 @@ class DuplicateAlertSink:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        self.pairs.write(updates, batch_id)
+        updates = self.pairs.store(updates, batch_id)
         flagged = updates.where(F.col("occurrences") > 1).select("order_id", "amount")
         try:
             earlier = spark.read.parquet(self.alerts.path).where(F.col("batch_id") < batch_id)

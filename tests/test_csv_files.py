@@ -73,3 +73,17 @@ def test_catalog_tables(spark):
         assert spark.table(name).schema == RAW_SCHEMAS[name]
         assert spark.table(name).count() == 0
     assert spark.catalog.getTable("raw_orders").description == csv_files.DESCRIPTIONS["raw_orders"]
+
+
+def test_bad_value_in_an_optional_column_stops_the_load(spark, odd):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    paths = export_csv(RawTables.load(spark, odd), folder)
+    # made-up broken export: an impossible date and a word for an amount, both in optional columns
+    bad = os.path.join(folder, "bad_payments")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part.csv"), "w") as f:
+        f.write("payment_id,order_id,payment_date,payment_method,payment_status,amount\n")
+        f.write("P1,O1,2026-02-30,pix,captured,10.00\nP2,O1,2026-02-20,pix,captured,abc\nP3,O1,2026-02-20,pix,captured,1.00\n")
+    report = csv_files.load_csv_tables(spark, {**paths, "raw_payments": bad}, tempfile.mkdtemp(prefix="tables-")).collect()
+    assert {r.table_name: r.bad_rows for r in report if r.bad_rows} == {"raw_payments": 2}
+    assert not any(r.loaded for r in report)

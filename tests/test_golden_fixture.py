@@ -8,12 +8,16 @@ figures, which are the values asserted here.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 from decimal import Decimal as D
 
 import pytest
+from test_csv_files import export_csv
 
 from orderlens.operators import marts, metrics, quality
 from orderlens.operators.staging import Staging
+from orderlens.sources import csv_files
 from orderlens.sources.schemas import RAW_SCHEMAS
 from orderlens.sources.tables import RawTables
 
@@ -179,3 +183,12 @@ def test_fact_orders_flags(stg):
     assert fact["O1004"].has_refund and not fact["O1001"].has_refund
     assert fact["O1004"].primary_category == "Sem Categoria"
     assert fact["O1001"].is_new_customer and not fact["O1004"].is_new_customer
+
+
+def test_figures_from_csv_exports(spark, stg):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    target = os.path.join(folder, "tables")
+    assert all(r.loaded for r in csv_files.load_csv_tables(spark, export_csv(stg.raw, folder), target).collect())
+    loaded = Staging(csv_files.published_tables(spark, target))
+    assert metrics.avg_ticket(loaded.order_gross_revenue).first().avg_ticket == D("377.50")
+    assert sum(r.net_revenue for r in metrics.net_revenue_by_month(loaded.order_ledger).collect()) == D("4125.00")

@@ -7,13 +7,16 @@ deliveries with odd lines, and on the sf0.01 landing lines.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 import tempfile
 from collections import Counter
 
-from orderlens.sources import ingest
+from pyspark.sql import functions as F
+
+from orderlens.sources import ingest, landing
 from orderlens.sources.schemas import LANDING_ROWS, RAW_SCHEMAS, REQUIRED, ENTITY_TABLES
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import RawTables, read_table
 
 T0 = dt.datetime(2026, 1, 2, 8, 0, 0)
 
@@ -252,3 +255,25 @@ def test_customer_history_opens_versions_only_on_change(spark):
         ("C1", "PT", dt.date(2026, 1, 3), None, True),
         ("C2", "AR", dt.date(2026, 1, 2), None, True),
     ]
+
+
+def test_long_quoted_fields_parse(spark):
+    name = 'a,""b"" ' * 20_000
+    frame = spark.createDataFrame([(f'"{name}"',), (f'"{name}',)], "line string")
+    found = [r[0] for r in frame.select(F.col("line").rlike(landing.LINE_PATTERN)).collect()]
+    assert found == [True, False]
+
+
+def test_ingest_stores_tables_and_leaves_unknown_files(spark, odd):
+    target = tempfile.mkdtemp(prefix="ingest-")
+    raw = RawTables.load(spark, odd)
+    # made-up delivery of an entity that no raw table takes
+    other = spark.createDataFrame([("coupons 2026-01-02 a.csv", 1, T0, "id"), ("coupons 2026-01-02 a.csv", 2, T0, "1")], raw.landing_rows().schema)
+    store = ingest.ingest_until_done(raw.landing_rows().union(other), target)
+    assert store.log().filter("entity = 'coupons'").isEmpty()
+    ingest.publish_ingested(store, raw)
+    tables = os.path.join(target, "tables")
+    orders = ingest.ingested_table(store, raw.orders, "orders")
+    assert Counter(ingest.current_raw_table(spark, tables, "raw_orders").collect()) == Counter(orders.collect())
+    assert ingest.current_raw_table(spark, tables, "quarantine").count() == store.quarantine().count()
+    assert ingest.current_raw_table(spark, tables, "customer_history").filter("is_current").count() > 0

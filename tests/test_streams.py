@@ -91,3 +91,11 @@ def test_landing_stream_equals_batch_ingest(spark, sf001):
     assert rows(result) == rows(jobs.ingest_daily_files(spark, sf001))
     again = jobs.stream_landing_ingest(spark, sf001, work)
     assert rows(again) == rows(result)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    for table in (*TABLES, "landing_rows"):
+        spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(src, f"{table}.parquet"))
+    assert rows(jobs.stream_valid_orders(spark, src)) == rows(jobs.valid_orders(spark, sf001))
+    assert rows(jobs.stream_landing_ingest(spark, src)) == rows(jobs.ingest_daily_files(spark, sf001))
