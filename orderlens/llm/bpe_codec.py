@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from orderlens.llm.pieces import by_bytes, split_pieces
+from orderlens.llm.storage import write_shared
 
 # Entries of the lexicon: a bound on its size (about 2 MB), not on the words that can be encoded.
 LEXICON_WORDS = 50_000
@@ -63,13 +64,29 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return texts.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame, size: int) -> list[str]:
+    """The most frequent repeated words of ``counts``, ``size`` at most.
+
+    Words are taken in whole classes of like frequency (within 5 %). The driver gets the sizes of the
+    classes, some hundred numbers, and the chosen words, however large the table is.
+    """
+    repeated = counts.filter((F.octet_length("word") <= MAX_WORD_BYTES) & (F.col("count") > 1))
+    held = write_shared(repeated.select("word", F.floor(F.log2("count") * 16).alias("class")), "word-classes")
+    total, lowest = 0, None
+    for row in held.groupBy("class").agg(F.count("*").alias("words")).orderBy(F.desc("class")).collect():
+        total += row["words"]
+        if total > size:
+            break
+        lowest = row["class"]
+    return [] if lowest is None else [x["word"] for x in held.filter(F.col("class") >= lowest).select("word").collect()]
+
+
 def build_lexicon(docs: DataFrame, tokenizer_file: str, text: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words of ``docs`` and hand the lexicon to all executors.
+    """Compile the most frequent words of ``docs``, ``size`` at most, and hand the lexicon to all executors.
 
     Returns the name under which ``SparkFiles`` finds it there, on executors that join later too.
     """
-    short = word_counts(docs, text).filter(F.octet_length("word") <= MAX_WORD_BYTES)
-    words = [x[0] for x in short.orderBy(F.desc("count"), "word").limit(size).collect()]
+    words = frequent_words(word_counts(docs, text), size)
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = _tokenizer(file.read())
     folder = os.path.realpath(tempfile.mkdtemp(prefix="lexicon-"))

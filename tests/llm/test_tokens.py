@@ -51,6 +51,14 @@ def test_codec_round_trip(documents, tokenizer, tokenizer_path, odd_texts):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False) == (row.text or "")
 
 
+def test_frequent_words_are_whole_classes_within_the_bound(spark):
+    counts = [("the", 890), ("of", 880), ("rare", 2), ("seldom", 2), ("once", 1), ("x" * 50, 5000)]
+    table = spark.createDataFrame(counts, "word string, count long")
+    assert sorted(bpe_codec.frequent_words(table, 4)) == ["of", "rare", "seldom", "the"]
+    assert sorted(bpe_codec.frequent_words(table, 3)) == ["of", "the"]
+    assert bpe_codec.frequent_words(table, 1) == []
+
+
 def test_codec_on_an_empty_table(documents, tokenizer_path):
     docs = documents([])
     name = bpe_codec.build_lexicon(docs, tokenizer_path)
