@@ -17,7 +17,7 @@ from orderlens.streaming import incremental as streams
 from orderlens.session import ensure_checkpoint_dir, scratch_path
 from orderlens.sources import ingest as _ingest
 from orderlens.operators import approx, behaviour, marts, metrics, models, payments, products, quality, timeseries
-from orderlens.operators.staging import Staging, apply_category_overrides as _apply_overrides
+from orderlens.operators.staging import Staging, apply_category_overrides as _apply_overrides, category_reports
 from orderlens.sources.tables import RawTables
 
 # Day the customer summary counts recency and tenure to, so reruns give the same figures; the
@@ -76,6 +76,11 @@ def apply_category_overrides(spark, data_dir) -> DataFrame:
     return _apply_overrides(raw.products, raw.category_overrides())
 
 
+def reports_with_category_overrides(spark, data_dir) -> DataFrame:
+    stg = staging(spark, data_dir)
+    return category_reports(stg.lines_with_category(_apply_overrides(stg.raw.products, stg.raw.category_overrides())))
+
+
 # Business questions ----------------------------------------------------------------------------
 
 def net_revenue_by_month(spark, data_dir) -> DataFrame:
@@ -217,6 +222,10 @@ def days_between_orders(spark, data_dir) -> DataFrame:
     return timeseries.days_between_orders(staging(spark, data_dir).valid_orders)
 
 
+def daily_revenue_anomalies(spark, data_dir, threshold_pct: int | float = 50) -> DataFrame:
+    return timeseries.daily_revenue_anomalies(marts.daily_revenue(staging(spark, data_dir).order_ledger), threshold_pct)
+
+
 def late_refund_restatements(spark, data_dir) -> DataFrame:
     stg = staging(spark, data_dir)
     return timeseries.late_refund_restatements(stg.raw.distinct("raw_refunds"), stg.order_ledger)
@@ -228,6 +237,11 @@ def median_ticket_by_month(spark, data_dir) -> DataFrame:
 
 # Customers -------------------------------------------------------------------------------------
 
+def customer_lifetime_value_by_cohort(spark, data_dir) -> DataFrame:
+    stg = staging(spark, data_dir)
+    return behaviour.customer_lifetime_value_by_cohort(stg.valid_orders, stg.first_valid_order, stg.order_ledger)
+
+
 def cohort_retention(spark, data_dir) -> DataFrame:
     stg = staging(spark, data_dir)
     return behaviour.cohort_retention(stg.valid_orders, stg.first_valid_order)
@@ -266,6 +280,10 @@ def reconcile_captured_vs_gross(spark, data_dir) -> DataFrame:
     return payments.reconcile_captured_vs_gross(staging(spark, data_dir).order_ledger)
 
 
+def settle_canceled_orders(spark, data_dir) -> DataFrame:
+    return payments.settle_canceled_orders(staging(spark, data_dir))
+
+
 def captured_without_duplicates(spark, data_dir) -> DataFrame:
     return payments.captured_without_duplicates(staging(spark, data_dir))
 

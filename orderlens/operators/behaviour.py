@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import exact_ratio, money
+from orderlens.functions.expressions import exact_ratio, money, month_key, zero_money
 from orderlens.session import ensure_checkpoint_dir
 
 
@@ -32,6 +32,35 @@ def cohort_retention(valid_orders: DataFrame, first_valid_order: DataFrame) -> D
     )
 
 
+def customer_lifetime_value_by_cohort(valid_orders: DataFrame, first_valid_order: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Cumulative net revenue per buyer of each first-purchase cohort, month by month.
+
+    Each cohort has a row for every calendar month from its own to the latest month with a valid order.
+    Buyers whose orders have no lines count in the cohort's size. Refunds count in the order's month.
+    """
+    sizes = first_valid_order.groupBy(F.col("first_order_month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("cohort_size")
+    )
+    latest = F.to_date(valid_orders.agg(F.max("order_month")).scalar(), "yyyy-MM")
+    months = F.sequence(F.to_date("cohort_month", "yyyy-MM"), latest, F.expr("INTERVAL 1 MONTH"))
+    calendar = sizes.select("cohort_month", "cohort_size", F.posexplode(months).alias("_at", "_month")).select(
+        "cohort_month",
+        F.col("_at").cast("bigint").alias("months_since_first"),
+        "cohort_size",
+        month_key("_month").alias("order_month"),
+    )
+    revenue = ledger.groupBy(month_key("first_order_date").alias("cohort_month"), "order_month").agg(
+        money(F.sum("net_revenue")).alias("_net")
+    )
+    upto = Window.partitionBy("cohort_month").orderBy("months_since_first").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    values = calendar.join(revenue, ["cohort_month", "order_month"], "left").select(
+        "cohort_month", "months_since_first", "cohort_size", F.coalesce("_net", zero_money()).alias("net_revenue")
+    ).withColumn("cumulative_net_revenue", money(F.sum("net_revenue").over(upto)))
+    return values.withColumn("lifetime_value", exact_ratio("cumulative_net_revenue", "cohort_size", 2))
+
+
 def repeat_purchase_rate_by_month(valid_orders: DataFrame, first_valid_order: DataFrame) -> DataFrame:
     """Per month: buyers, and how many had first bought in an earlier month."""
     active = _active_months(valid_orders).join(

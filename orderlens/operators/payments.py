@@ -116,3 +116,31 @@ def payment_failure_rate_by_method(stg: Staging) -> DataFrame:
         (F.col("attempts") - F.col("captured") - F.col("failed") - F.col("authorized")).alias("other"),
         exact_ratio("failed", "attempts", 1, num_scale=0, factor=100).alias("failure_pct"),
     )
+
+
+def settle_canceled_orders(stg: Staging) -> DataFrame:
+    """Canceled orders that were paid: captured and refunded totals, what is owed, the status due.
+
+    An order is settled ('refunded') once it has a refund and nothing is owed any more; until then its
+    payment stays 'captured'. Likely duplicate captures count, since that money was taken too. Of
+    differing rows of one order, the smallest (customer_id, canceled_at) is kept.
+    """
+    canceled = (
+        stg.raw.orders.where(F.col("status") == F.lit(CANCELED))
+        .groupBy("order_id")
+        .agg(F.min(F.struct("customer_id", "canceled_at")).alias("o"))
+        .select("order_id", "o.customer_id", "o.canceled_at")
+    )
+    refunds = stg.order_refunds.withColumn("_refunded", F.lit(True))
+    paid = canceled.join(stg.payments_captured, "order_id", "inner").join(refunds, "order_id", "left")
+    totals = paid.select(
+        "order_id",
+        "customer_id",
+        "canceled_at",
+        F.coalesce("total_captured", zero_money()).alias("total_captured"),
+        F.coalesce("total_refunded", zero_money()).alias("total_refunded"),
+        "_refunded",
+    ).withColumn("amount_due", money(F.col("total_captured") - F.col("total_refunded")))
+    settled = F.col("_refunded").isNotNull() & (F.col("amount_due") <= 0)
+    due = F.when(settled, F.lit("refunded")).otherwise(F.lit(CAPTURED))
+    return totals.withColumn("payment_status_due", due).drop("_refunded")

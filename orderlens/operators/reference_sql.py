@@ -655,3 +655,67 @@ per_month AS (
 SELECT order_month, refunds, refunded_amount, {ratio('age_sum', 'dated', 2, sa=0)} AS avg_age_days,
        within_30_days, within_60_days, within_90_days, later, undated
 FROM per_month"""
+
+SETTLE_CANCELED_ORDERS = STAGING + """,
+c AS (
+  SELECT order_id, customer_id, canceled_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY customer_id NULLS FIRST, canceled_at NULLS FIRST) AS rn
+    FROM canceled_d) t
+  WHERE rn = 1),
+t AS (
+  SELECT c.*, COALESCE(p.total_captured, 0) AS captured, COALESCE(r.total_refunded, 0) AS refunded
+  FROM c JOIN payments_captured p ON c.order_id = p.order_id LEFT JOIN order_refunds r ON c.order_id = r.order_id)
+SELECT order_id, customer_id, canceled_at, CAST(captured AS DECIMAL(38,2)) AS total_captured,
+       CAST(refunded AS DECIMAL(38,2)) AS total_refunded, CAST(captured - refunded AS DECIMAL(38,2)) AS amount_due,
+       CASE WHEN captured <= refunded AND order_id IN (SELECT order_id FROM raw_refunds)
+            THEN 'refunded' ELSE 'captured' END AS payment_status_due
+FROM t"""
+
+CUSTOMER_LIFETIME_VALUE_BY_COHORT = STAGING + f""",
+months AS (
+  SELECT first_order_month AS cohort_month, COUNT(*) AS cohort_size,
+         unnest(range(0, CAST(1 + date_diff('month', strptime(first_order_month, '%Y-%m'),
+           (SELECT MAX(strptime(order_month, '%Y-%m')) FROM valid_orders)) AS BIGINT))) AS months_since_first
+  FROM first_valid_order GROUP BY 1),
+net AS (
+  SELECT strftime(first_order_date, '%Y-%m') AS cohort_month, SUM(net_revenue) AS net,
+         date_diff('month', date_trunc('month', first_order_date), date_trunc('month', order_date)) AS months_since_first
+  FROM ledger GROUP BY 1, 3),
+t AS (
+  SELECT m.cohort_month, m.months_since_first, m.cohort_size, CAST(COALESCE(n.net, 0) AS DECIMAL(38,2)) AS net_revenue,
+         CAST((SELECT COALESCE(SUM(u.net), 0) FROM net u WHERE u.cohort_month = m.cohort_month
+               AND u.months_since_first <= m.months_since_first) AS DECIMAL(38,2)) AS cumulative_net_revenue
+  FROM months m LEFT JOIN net n ON m.cohort_month = n.cohort_month AND m.months_since_first = n.months_since_first)
+SELECT *, {ratio('cumulative_net_revenue', 'cohort_size', 2)} AS lifetime_value FROM t"""
+
+DAILY_REVENUE_ANOMALIES = STAGING + f""",
+days AS (
+  SELECT CAST(unnest(generate_series(MIN(order_date), MAX(order_date), INTERVAL 1 DAY)) AS DATE) AS order_date FROM daily),
+filled AS (
+  SELECT d.order_date, COALESCE(s.total_orders, 0) AS total_orders,
+         CAST(COALESCE(s.gross_revenue, 0) AS DECIMAL(38,2)) AS gross_revenue
+  FROM days d LEFT JOIN daily s ON d.order_date = s.order_date),
+past AS (
+  SELECT f.order_date, list_sort(list(p.gross_revenue)) AS v
+  FROM filled f JOIN filled p ON date_diff('day', p.order_date, f.order_date) IN (7, 14, 21, 28, 35, 42, 49, 56)
+  GROUP BY 1 HAVING COUNT(*) = 8),
+t AS (
+  SELECT f.*, CAST(p.v[4] + p.v[5] AS DECIMAL(38,2)) AS two FROM filled f LEFT JOIN past p ON f.order_date = p.order_date)
+SELECT order_date, total_orders, gross_revenue, {ratio('two', '2', 3)} AS expected_revenue,
+       CASE WHEN two > 0 THEN {ratio('2 * gross_revenue - two', 'two', 1, sb=2, factor=100)} END AS deviation_pct,
+       COALESCE(two > 0 AND (4 * gross_revenue > 3 * two OR 4 * gross_revenue < two), false) AS is_anomaly
+FROM t"""
+
+REPORTS_WITH_CATEGORY_OVERRIDES = STAGING + f""",
+fixed AS ({APPLY_CATEGORY_OVERRIDES}),
+l AS (
+  SELECT i.order_id, v.order_month, f.category, i.quantity * i.unit_price AS line_revenue
+  FROM items_d i JOIN valid_orders v ON i.order_id = v.order_id JOIN fixed f ON i.product_id = f.product_id),
+sums AS (
+  SELECT 'gross_revenue_by_category' AS report, category AS item, category, SUM(line_revenue) AS revenue FROM l GROUP BY category
+  UNION ALL
+  SELECT 'top_category_by_month', order_month, category, SUM(line_revenue) FROM l GROUP BY order_month, category
+  UNION ALL
+  SELECT 'primary_category_by_order', order_id, category, SUM(line_revenue) FROM l GROUP BY order_id, category)
+SELECT report, item, category, CAST(revenue AS DECIMAL(38,2)) AS revenue FROM sums
+QUALIFY row_number() OVER (PARTITION BY report, item ORDER BY revenue DESC, category) = 1"""

@@ -177,7 +177,11 @@ class Staging:
 
     @cached_property
     def category_lines(self) -> DataFrame:
-        """Distinct lines of valid orders whose product is in the catalogue, with cleaned category.
+        """Distinct lines of valid orders whose product is in the catalogue, with cleaned category."""
+        return self.lines_with_category(self.dim_products)
+
+    def lines_with_category(self, products: DataFrame) -> DataFrame:
+        """Distinct lines of valid orders whose product is in ``products``, with its category.
 
         The catalogue does not grow with order volume, so Spark broadcasts it when its measured
         size is under the broadcast threshold; otherwise the join shuffles and adaptive execution
@@ -185,7 +189,7 @@ class Staging:
         """
         orders = self.valid_orders.select("order_id", "customer_id", "order_month")
         lines = self.raw.distinct("raw_order_items").join(orders, "order_id", "inner")
-        lines = lines.join(self.dim_products.select("product_id", "category"), "product_id", "inner")
+        lines = lines.join(products.select("product_id", "category"), "product_id", "inner")
         return lines.select(
             "order_item_id",
             "order_id",
@@ -250,3 +254,23 @@ def top_label_per_key(df: DataFrame, keys: list[str], label: str, measure: str,
         F.col("_b.label").alias(label_out),
         (-F.col("_b.neg_measure")).alias(measure_out),
     )
+
+
+def category_reports(lines: DataFrame) -> DataFrame:
+    """Revenue by category, each month's top category and each order's main one, told apart by ``report``.
+
+    Lines are summed once per order and category; the three reports share these sums.
+    """
+    sums = lines.groupBy("order_id", "order_month", "category").agg(money(F.sum("line_revenue")).alias("revenue"))
+
+    def report(name: str, item: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name).alias("report"), F.col(item).alias("item"), "category", money("revenue").alias("revenue"))
+
+    total = sums.groupBy("category").agg(F.sum("revenue").alias("revenue"))
+    by_month = top_label_per_key(sums, ["order_month"], "category", "revenue", "category", "revenue")
+    by_order = top_label_per_key(sums, ["order_id"], "category", "revenue", "category", "revenue")
+    return (
+        report("gross_revenue_by_category", "category", total)
+        .union(report("top_category_by_month", "order_month", by_month))
+        .union(report("primary_category_by_order", "order_id", by_order))
+    )

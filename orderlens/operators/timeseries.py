@@ -6,6 +6,8 @@ calendar, never over orders.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,3 +169,34 @@ def refund_aging_by_month(refunds: DataFrame, ledger: DataFrame) -> DataFrame:
         exact_ratio("_age_sum", "_dated", 2, num_scale=0).alias("avg_age_days"),
         *[label for label, _ in REFUND_AGE_BUCKETS], "later", "undated",
     )
+
+
+def daily_revenue_anomalies(daily: DataFrame, threshold_pct: int | float = 50) -> DataFrame:
+    """Days whose gross revenue lies more than ``threshold_pct`` percent off what their weekday brings.
+
+    Every calendar day from the first to the last sales day has a row; days without sales count as 0.
+    The expected revenue is the median of the same weekday in the eight weeks before. Days without
+    eight such weeks, or with an expected revenue of 0 or less, have no deviation and are no anomaly.
+    """
+    span = daily.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    days = span.where(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("order_date"))
+    filled = days.join(daily, "order_date", "left").select(
+        "order_date",
+        F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce("gross_revenue", zero_money()).alias("gross_revenue"),
+    )
+    weeks_before = Window.partitionBy(F.dayofweek("order_date")).orderBy("order_date").rowsBetween(-8, -1)
+    past = filled.withColumn("_past", F.array_sort(F.collect_list("gross_revenue").over(weeks_before)))
+    # Twice the median and twice the revenue keep two decimals, so the comparison is exact.
+    middle = F.when(F.size("_past") == 8, money(F.col("_past")[3] + F.col("_past")[4]))
+    doubled = past.withColumn("_expected", middle).withColumn("_off", money(F.col("gross_revenue") * 2 - middle))
+    known = F.col("_expected") > 0
+    beyond = F.abs("_off") * 100 > F.col("_expected") * F.lit(Decimal(str(threshold_pct)))
+    return doubled.select(
+        "order_date",
+        "total_orders",
+        "gross_revenue",
+        exact_ratio("_expected", F.lit(2), 3).alias("expected_revenue"),
+        F.when(known, exact_ratio("_off", "_expected", 1, den_scale=2, factor=100)).alias("deviation_pct"),
+        F.coalesce(known & beyond, F.lit(False)).alias("is_anomaly"),
+    )

@@ -28,6 +28,8 @@ REPORTS = [
     "captured_without_duplicates", "order_value_bands", "median_ticket_by_month",
     "new_vs_returning_revenue_by_month", "country_category_revenue", "product_daily_revenue", "basket_pairs",
     "rfm_quintile_scores", "payment_failure_rate_by_method", "refund_aging_by_month",
+    "settle_canceled_orders", "customer_lifetime_value_by_cohort", "daily_revenue_anomalies",
+    "reports_with_category_overrides",
 ]
 
 
