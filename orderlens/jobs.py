@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -325,15 +326,15 @@ def basket_pairs(spark, data_dir, min_orders: int = 20) -> DataFrame:
 RESUME_RUNS = 3
 
 
-def _stored(frame: DataFrame, path: str) -> DataFrame:
-    """Write a job's result as a table and return what the table holds."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def _stored(frame: DataFrame, target: str, table: str) -> DataFrame:
+    """Store a job's result as the current version of a table and return what the table holds."""
+    _ingest.store_tables(frame.sparkSession, target, {table: frame})
+    return _ingest.current_raw_table(frame.sparkSession, target, table)
 
 
 def quarantine_bad_lines(spark, data_dir, target: str | None = None) -> DataFrame:
     bad = _ingest.quarantine_bad_lines(RawTables.load(spark, data_dir).landing_rows())
-    return _stored(bad, target or scratch_path(spark, "quarantine"))
+    return _stored(bad, target or scratch_path(spark, "quarantine"), "quarantine")
 
 
 def load_raw_tables(spark, data_dir, target: str | None = None) -> DataFrame:
@@ -363,7 +364,34 @@ def upsert_orders_from_files(spark, data_dir, target: str | None = None) -> Data
     raw = RawTables.load(spark, data_dir)
     delivered = _ingest.good_delivered(raw.landing_rows(), "orders")
     merged = _ingest.current_orders(raw.distinct("raw_orders"), delivered)
-    return _stored(merged, target or scratch_path(spark, "orders"))
+    return _stored(merged, target or scratch_path(spark, "orders"), "raw_orders")
+
+
+def merge_catalogue_changes(spark, data_dir, target: str | None = None) -> DataFrame:
+    """Store the merged catalogue and the bad product lines; return the catalogue."""
+    raw = RawTables.load(spark, data_dir)
+    landing = raw.product_landing_rows()
+    catalogue = _ingest.current_catalogue(
+        raw.products, _ingest.good_delivered(landing, "products"), raw.category_overrides(), raw.category_override_removals()
+    )
+    target = target or scratch_path(spark, "catalogue")
+    bad = _ingest.quarantine_bad_lines(landing, ("products",))
+    _ingest.store_tables(spark, target, {"catalogue": catalogue, "product_quarantine": bad})
+    return _ingest.current_raw_table(spark, target, "catalogue")
+
+
+def refresh_reports_from_deliveries(spark, data_dir, target: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Bring all six raw tables up to date with every delivery, publish all reports over the stored
+    tables and return the monthly revenue."""
+    raw = RawTables.load(spark, data_dir)
+    target = target or scratch_path(spark, "refresh")
+    catalogue = merge_catalogue_changes(spark, data_dir, os.path.join(target, "catalogue"))
+    store = _ingest.ingest_until_done(raw.landing_rows(), os.path.join(target, "deliveries"))
+    _ingest.publish_ingested(store, RawTables.from_frames(raw.by_name() | {"raw_products": catalogue}))
+    current = {name: _ingest.current_raw_table(spark, store.path("tables"), name) for name in raw.by_name()}
+    published = os.path.join(target, f"published-{uuid.uuid4().hex}")
+    layers.publish_reporting_layers(RawTables.from_frames(current), published, as_of)
+    return spark.table("monthly_revenue").orderBy("order_month")
 
 
 def merge_customer_changes(spark, data_dir) -> DataFrame:

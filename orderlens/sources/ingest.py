@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.staging import apply_category_overrides
 from orderlens.sources.landing import (
     DELIVERED_ENTITIES,
     bad_records,
@@ -69,11 +70,13 @@ def mark_repeated(deliveries: DataFrame) -> DataFrame:
     ).drop("_first")
 
 
-def parse_deliveries(landing: DataFrame, deliveries: DataFrame) -> dict[str, DataFrame]:
+def parse_deliveries(
+    landing: DataFrame, deliveries: DataFrame, entities: tuple[str, ...] = DELIVERED_ENTITIES
+) -> dict[str, DataFrame]:
     """Parsed records of the non-repeated deliveries listed in ``deliveries``, per entity."""
     fresh = deliveries.where(~F.col("repeated_delivery")).select(*DELIVERY)
     records = records_of(landing).join(fresh, DELIVERY, "left_semi")
-    return {entity: parse_entity(records, entity) for entity in DELIVERED_ENTITIES}
+    return {entity: parse_entity(records, entity) for entity in entities}
 
 
 def delivery_report(deliveries: DataFrame, parsed: dict[str, DataFrame]) -> DataFrame:
@@ -95,10 +98,10 @@ def delivery_report(deliveries: DataFrame, parsed: dict[str, DataFrame]) -> Data
     )
 
 
-def quarantine_bad_lines(landing: DataFrame) -> DataFrame:
+def quarantine_bad_lines(landing: DataFrame, entities: tuple[str, ...] = DELIVERED_ENTITIES) -> DataFrame:
     """Bad records of every non-repeated delivery, with the first reason that applies."""
     deliveries = mark_repeated(delivery_fingerprints(landing))
-    return bad_records(parse_deliveries(landing, deliveries))
+    return bad_records(parse_deliveries(landing, deliveries, entities))
 
 
 def daily_files_report(landing: DataFrame) -> DataFrame:
@@ -121,22 +124,43 @@ def good_delivered(landing: DataFrame, entity: str) -> DataFrame:
 # Merges --------------------------------------------------------------------------------------
 
 def current_orders(raw_orders: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Current state of every order: the last candidate wins.
+    """Current state of every order."""
+    return latest_records(raw_orders, delivered, "raw_orders")
+
+
+def current_catalogue(raw_products: DataFrame, delivered: DataFrame, overrides: DataFrame, removals: DataFrame) -> DataFrame:
+    """Current state of every product, with the category that reports use and where it comes from.
+
+    A manual fix counts unless a removal of its product has the same or a later time.
+    """
+    merged = latest_records(raw_products, delivered, "raw_products")
+    removed = removals.groupBy("product_id").agg(F.max("removed_at").alias("removed_at"))
+    in_force = overrides.join(removed, "product_id", "left").where(
+        F.col("removed_at").isNull() | (F.col("removed_at") < F.col("updated_at"))
+    )
+    labels = apply_category_overrides(merged, in_force).select(
+        "product_id", F.col("category").alias("report_category"), "category_source"
+    )
+    return merged.join(labels, "product_id", "inner")
+
+
+def latest_records(raw: DataFrame, delivered: DataFrame, table: str) -> DataFrame:
+    """One row for each value of the first column of ``table``: the last candidate wins.
 
     Candidates are the raw rows (first, in row order) and then delivered records ordered by file
-    date, received_at and line number. ``max_by`` is an ordinary aggregate, so even an order with
-    a very long history combines partially per task.
+    date, received_at and line number. ``max_by`` is an ordinary aggregate, so even a key with a
+    very long history combines partially per task.
     """
-    cols = [f.name for f in RAW_SCHEMAS["raw_orders"].fields]
-    raw = raw_orders.select(
+    cols = [f.name for f in RAW_SCHEMAS[table].fields]
+    known = raw.select(
         *cols, F.lit(0).alias("_src"), F.lit(None).cast("date").alias("file_date"),
         F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("bigint").alias("line_number"),
     )
     files = delivered.select(*cols, F.lit(1).alias("_src"), "file_date", "received_at", "line_number")
-    candidates = raw.unionByName(files)
+    candidates = known.unionByName(files)
     rank = F.struct("_src", "file_date", "received_at", "line_number", *cols[1:])
-    latest = candidates.groupBy("order_id").agg(F.max_by(F.struct(*cols[1:]), rank).alias("_o"))
-    return latest.select("order_id", *[F.col(f"_o.{c}").alias(c) for c in cols[1:]])
+    latest = candidates.groupBy(cols[0]).agg(F.max_by(F.struct(*cols[1:]), rank).alias("_o"))
+    return latest.select(cols[0], *[F.col(f"_o.{c}").alias(c) for c in cols[1:]])
 
 
 def customer_history(raw_customers: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -222,6 +246,17 @@ def load_raw_tables(landing: DataFrame, target: str) -> DataFrame:
     return report.withColumn("loaded", F.lit(loaded))
 
 
+def store_tables(spark: SparkSession, target: str, frames: dict[str, DataFrame]) -> None:
+    """Write each frame as a new version of its table under ``target``, then make all current together."""
+    version = uuid.uuid4().hex
+    tables = []
+    for name, frame in frames.items():
+        path = os.path.join(target, name, f"version={version}")
+        frame.write.mode("errorifexists").parquet(path)
+        tables.append((version, name, path))
+    publish_version(spark, target, tables)
+
+
 def publish_version(spark: SparkSession, target: str, tables: list[tuple[str, str, str]]) -> None:
     """Make written tables, as (version, table, path), current together.
 
@@ -363,13 +398,7 @@ def publish_ingested(store: IngestStore, raw: RawTables) -> None:
     changes = store.records("customers")
     if changes is not None:
         merged |= {"customer_history": customer_history(raw.customers, changes), "quarantine": store.quarantine()}
-    version = uuid.uuid4().hex
-    tables = []
-    for name, frame in merged.items():
-        path = store.path("tables", name, f"version={version}")
-        frame.write.mode("errorifexists").parquet(path)
-        tables.append((version, name, path))
-    publish_version(store.spark, store.path("tables"), tables)
+    store_tables(store.spark, store.path("tables"), merged)
 
 
 def ingested_table(store: IngestStore, raw: DataFrame, entity: str) -> DataFrame:

@@ -72,6 +72,11 @@ CATEGORY_OVERRIDES = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+CATEGORY_OVERRIDE_REMOVALS = T.StructType([
+    T.StructField("product_id", T.StringType()),
+    T.StructField("removed_at", T.TimestampType()),
+])
+
 LANDING_ROWS = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("line_number", T.LongType()),

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.schemas import CATEGORY_OVERRIDES, LANDING_ROWS, RAW_SCHEMAS
+from orderlens.sources.schemas import CATEGORY_OVERRIDE_REMOVALS, CATEGORY_OVERRIDES, LANDING_ROWS, RAW_SCHEMAS
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
@@ -101,6 +101,12 @@ class RawTables:
     def category_overrides(self) -> DataFrame:
         return read_table(self._session(), self._folder(), "category_overrides", CATEGORY_OVERRIDES)
 
+    def category_override_removals(self) -> DataFrame:
+        return read_table(self._session(), self._folder(), "category_override_removals", CATEGORY_OVERRIDE_REMOVALS)
+
+    def product_landing_rows(self) -> DataFrame:
+        return read_table(self._session(), self._folder(), "product_landing_rows", LANDING_ROWS)
+
     def landing_rows(self) -> DataFrame:
         return read_table(self._session(), self._folder(), "landing_rows", LANDING_ROWS)
 
