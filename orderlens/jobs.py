@@ -496,6 +496,10 @@ def forecast_monthly_net_revenue(spark, data_dir) -> DataFrame:
     return models.forecast_monthly_net_revenue(metrics.net_revenue_by_month(staging(spark, data_dir).order_ledger))
 
 
+def predict_customer_churn(spark, data_dir, cutoff: dt.date = dt.date(2025, 10, 1)) -> DataFrame:
+    return models.predict_customer_churn(staging(spark, data_dir).valid_orders, cutoff)
+
+
 def predict_order_cancellation(spark, data_dir) -> DataFrame:
     return models.predict_order_cancellation(staging(spark, data_dir))
 
