@@ -2,11 +2,13 @@
 
 As in log parsing by a fixed-depth tree (He et al., 2017), a line goes down by its number of tokens and
 by its leading tokens, in which tokens with digits count as one variable field; the fields behind them
-are variable as well. The leaf is the line's template. Templates that recur across documents of
-different form are boilerplate, and their lines are dropped everywhere.
+are variable as well. The leaf is the line's template. Templates that recur across unrelated documents are
+boilerplate, and their lines are dropped everywhere.
 
-Copies of one document repeat all its lines, which are no boilerplate for that. Copies have the same
-number of lines and nearly the same length, so documents that agree in both count once.
+Copies of one document, edited or not, repeat its lines, which are no boilerplate for that. So a template
+counts once for each group of copies. What tells copies from pages with the same footer is the rest of
+the text, without the lines that recur: in copies it is alike (edited lines keep most of their words), in
+pages it is not. It is compared by the least hashes of its word sequences (Broder, 1997).
 """
 
 from __future__ import annotations
@@ -14,15 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.components import connected_components
 from orderlens.llm.storage import write_shared
 
 # Leading tokens that a template fixes at least: shorter lines are compared whole. Of longer lines the
 # first half is fixed.
 DEPTH = 8
-# Forms of documents that a template must occur in to be dropped.
-MIN_FORMS = 5
-# Length classes for each doubling of a text's length.
-_LENGTH_CLASSES = 4
+# Unrelated documents that a template must occur in to be dropped.
+MIN_DOCUMENTS = 5
+# A text with a smaller share of its own than this is a copy of others, whatever that share says.
+OWN_SHARE = 0.2
+# Hashes that stand for a text's own part, and how many of them copies have in common at least.
+SKETCH, COMMON = 64, 6
 
 
 def with_template(lines: DataFrame) -> DataFrame:
@@ -44,8 +49,45 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def drop_template_lines(docs: DataFrame, text: str = "text", min_forms: int = MIN_FORMS) -> DataFrame:
-    """``docs`` without the lines whose template recurs in ``min_forms`` forms of documents or more.
+def _sketch(own: DataFrame) -> DataFrame:
+    """``own`` with ``sketch``, the least distinct hashes of three words in a row of ``own``."""
+    words = own.withColumn("words", F.split(F.trim(F.regexp_replace(F.lower("own"), r"[\x09-\x0D\x20]+", " ")), " "))
+    after = lambda at, by: F.get("words", at + by)
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(1)))
+    hashes = F.transform(starts, lambda word, at: F.xxhash64(word, after(at, 1), after(at, 2)))
+    # Hashes are spread evenly, so a bound leaves about twice as many as needed to be sorted.
+    bound = F.lit(-(2.0**63)) + F.lit(2.0**64) * F.least(F.lit(1.0), 2 * SKETCH / F.size("words"))
+    words = words.withColumn("bound", bound).withColumn("hashes", hashes)
+    least = F.sort_array(F.array_distinct(F.filter("hashes", lambda x: x <= F.col("bound"))))
+    return words.withColumn("sketch", F.slice(least, 1, SKETCH)).drop("own", "words", "bound", "hashes")
+
+
+def _copy_groups(own: DataFrame) -> DataFrame:
+    """``text_key`` and ``copies``, the group of copies that each text belongs to.
+
+    ``own`` has ``text_key``, ``size`` and ``own``, the text without recurring lines. Texts that are not
+    listed are in no group with others.
+    """
+    copied = F.length("own") < OWN_SHARE * F.col("size")
+    sketches = _sketch(own.withColumn("copied", copied).withColumn("own", F.when(~copied, F.col("own")).otherwise("")))
+    sketches = write_shared(sketches.groupBy("text_key").agg(F.first("copied").alias("copied"), F.first("sketch").alias("sketch")), "own-sketches")
+    hashes = sketches.filter("NOT copied").select("text_key", F.size("sketch").alias("hashes"), F.explode("sketch").alias("hash"))
+    leaders = hashes.groupBy("hash").agg(F.min("text_key").alias("leader"), F.max("text_key").alias("last")).filter("leader < last")
+    # Each text is compared with the first one that has a hash of it.
+    met = hashes.join(leaders.drop("last"), "hash").groupBy("text_key", "hashes", "leader").agg(F.count("*").alias("common"))
+    met = write_shared(met, "own-meetings")
+    links = met.filter((F.col("common") >= COMMON) & (F.col("text_key") != F.col("leader"))).select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
+    groups = connected_components(links)
+    # A text that is edited too much to be like one copy is still like all copies together.
+    joined = met.join(groups, met["leader"] == groups["node"]).groupBy("text_key", "hashes", "component").agg(F.sum("common").alias("common"))
+    joined = joined.filter((F.col("common") >= COMMON) & (F.col("common") * 4 >= F.col("hashes")))
+    groups = connected_components(links.union(joined.select("text_key", "component")))
+    group = F.when(F.col("copied"), F.lit(0)).otherwise(F.coalesce("component", "text_key"))
+    return sketches.join(groups, sketches["text_key"] == groups["node"], "left").select("text_key", group.alias("copies"))
+
+
+def drop_template_lines(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``docs`` without the lines whose template recurs in ``min_documents`` unrelated documents or more.
 
     All rows and columns stay; ``text`` has the other lines in their order and ``dropped_lines`` their
     number is added (in place of a column of that name). A NULL text stays NULL, and a text of boilerplate alone becomes empty. Blank lines
@@ -54,13 +96,18 @@ def drop_template_lines(docs: DataFrame, text: str = "text", min_forms: int = MI
     # What is dropped from a text depends on nothing but the text, so its hash is the key: rows with
     # NULL or repeated keys need no care, and copies are looked up once.
     keyed = docs.select(F.col(text).alias("text")).filter(F.length("text") > 0)
-    keyed = keyed.select("text", F.xxhash64("text").alias("text_key"), F.length("text").alias("size"), F.size(_lines(F.col("text"))).alias("n_lines"))
-    form = F.xxhash64("n_lines", F.floor(F.log2("size") * _LENGTH_CLASSES))
-    lines = keyed.select("text_key", "size", form.alias("form"), F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
+    keyed = keyed.select("text", F.xxhash64("text").alias("text_key"), F.length("text").alias("size"))
+    lines = keyed.select("text_key", "size", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
     lines = write_shared(with_template(lines), "line-templates")
-    recurring = lines.groupBy("template").agg(F.count_distinct("form").alias("forms")).filter(F.col("forms") >= min_forms)
+    recurring = lines.groupBy("template").agg(F.count_distinct("text_key").alias("texts")).filter(F.col("texts") >= min_documents)
+    recurring = write_shared(lines.join(recurring, "template", "left_semi").distinct(), "recurring-lines")
+    held = recurring.groupBy("text_key", "size").agg(F.collect_set("line_no").alias("held"))
+    own = F.array_join(F.filter(_lines(F.col("text")), lambda _, at: ~F.array_contains("held", at)), "\n")
+    groups = _copy_groups(keyed.join(held, ["text_key", "size"]).select("text_key", "size", own.alias("own")))
+    unrelated = recurring.join(groups, "text_key").groupBy("template").agg(F.count_distinct("copies").alias("documents"))
     dropped = (
-        lines.join(recurring, "template", "left_semi").groupBy("text_key", "size").agg(F.collect_set("line_no").alias("dropped"))
+        recurring.join(unrelated.filter(F.col("documents") >= min_documents), "template", "left_semi")
+        .groupBy("text_key", "size").agg(F.collect_set("line_no").alias("dropped"))
     )
     row = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_key"), F.length(text).alias("size"))
     whole = F.col("row")[text]

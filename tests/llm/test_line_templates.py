@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import defaultdict
 
@@ -45,5 +46,25 @@ def test_recurring_templates_go_and_copies_stay(documents):
     assert {r.dropped_lines for r in rows} == {0, 1, 2}
 
 
+def edited_copies(rng, count):
+    """Made-up copies of one text that differ in words and line breaks."""
+    words = [f"{rng.choice('abcdefgh')}{rng.choice('aeiou')}{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}" for k in range(1200)]
+    breaks = {k for k in range(1200) if k % 40 == 39}
+    for _ in range(count):
+        rate = rng.choice([0.001, 0.005, 0.01, 0.03, 0.05])
+        lines = "".join(
+            (rng.choice(["new", "other", "", "two words"]) if rng.random() < rate else w) + ("\n" if (k in breaks) != (rng.random() < 0.002) else " ")
+            for k, w in enumerate(words)
+        )
+        yield lines
+
+
+def test_lines_of_a_large_family_of_edited_copies_stay(documents):
+    texts = [*edited_copies(random.Random(4), 600)]
+    assert len({t.count("\n") for t in texts}) > 5
+    found = drop_template_lines(documents([*enumerate(texts)])).filter("dropped_lines > 0")
+    assert found.count() == 0
+
+
 def test_empty_table(documents):
     assert drop_template_lines(documents([])).count() == 0
