@@ -66,5 +66,13 @@ def test_lines_of_a_large_family_of_edited_copies_stay(documents):
     assert found.count() == 0
 
 
+def test_footer_of_pages_of_one_layout_goes(documents):
+    rng = random.Random(8)
+    footer = "All prices include tax and are valid while stocks last in the shops that take part"
+    pages = ["\n".join([*(" ".join(f"w{rng.choice('abcdefghij')}{rng.choice('klmnopq')}{rng.choice('rstuvwxyz')}" for _ in range(60)) for _ in range(2)), footer]) for _ in range(60)]
+    rows = drop_template_lines(documents([*enumerate(pages)])).collect()
+    assert {r.doc_id: r.text for r in rows} == {k: t.removesuffix("\n" + footer) for k, t in enumerate(pages)}
+
+
 def test_empty_table(documents):
     assert drop_template_lines(documents([])).count() == 0
