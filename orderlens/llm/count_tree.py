@@ -69,34 +69,68 @@ class CountTree:
             yield from self._descend(queries, sizes, np.repeat(a, _FANOUT)[real], children[real], level - 1, percent)
 
 
-def linking_pairs(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
-    """Pairs that connect all sets with 100 * intersection >= ``percent`` * union, without cycles.
+def _common(x: np.ndarray, others: np.ndarray, elements: np.ndarray, starts: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """How many elements of the set ``x`` each of ``others`` has; ``held`` is a spare row of False."""
+    held[x] = True
+    sizes = starts[others + 1] - starts[others]
+    ends = np.cumsum(sizes)
+    found = held[elements[np.arange(ends[-1]) + np.repeat(starts[others] - ends + sizes, sizes)]]
+    held[x] = False
+    return np.add.reduceat(found, ends - sizes, dtype=np.int64)
+
+
+def similar_pairs(sets: list[np.ndarray], percent: int, split: int | None = None, seen: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """All pairs with 100 * intersection >= ``percent`` * union, as a position and later ones it pairs with.
 
-    With ``split``, only sets before that position are compared with those from it on. A pair that is
-    already connected through others is not verified again.
+    With ``split``, only sets before that position are compared with those from it on. Rows of ``seen``
+    are bits; pairs of sets that have one in common are left out. Empty sets are in no pair.
     """
     vectors = count_vectors(sets)
     start = 0 if split is None else split
     tree = CountTree(vectors[start:])
-    root = list(range(len(sets)))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    links = []
+    sizes = np.array([len(s) for s in sets], np.int64)
+    starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    names, elements = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True)
+    held = np.zeros(len(names), bool)
     for asked, found in tree.search(vectors if split is None else vectors[:split], percent):
         found = found + start
-        ahead = asked < found
-        for x, y in zip(asked[ahead].tolist(), found[ahead].tolist(), strict=True):
-            if (a := find(x)) == (b := find(y)):
-                continue
-            small, large = sorted((sets[x], sets[y]), key=len)
-            at = np.minimum(np.searchsorted(large, small), max(len(large) - 1, 0))
-            common = int(np.count_nonzero(large[at] == small)) if len(large) else 0
-            if common and common * (100 + percent) >= percent * (len(small) + len(large)):
-                root[b] = a
-                links.append((x, y))
-    return links
+        ahead = (asked < found) & (sizes[asked] > 0) & (sizes[found] > 0)
+        asked, found = asked[ahead], found[ahead]
+        order = np.argsort(asked, kind="stable")
+        firsts, at = np.unique(asked[order], return_index=True)
+        for x, others in zip(firsts.tolist(), np.split(found[order], at[1:]), strict=False):
+            if seen is not None:
+                others = others[~(seen[others] & seen[x]).any(1)]
+            if len(others):
+                common = _common(elements[starts[x] : starts[x + 1]], others, elements, starts, held)
+                others = others[common * (100 + percent) >= percent * (sizes[x] + sizes[others])]
+            if len(others):
+                yield x, others
+
+
+class Forest:
+    """Keeps of all pairs those that connect positions for the first time."""
+
+    def __init__(self, count: int):
+        self.root = list(range(count))
+        self.links: list[tuple[int, int]] = []
+
+    def _find(self, x: int) -> int:
+        while self.root[x] != x:
+            self.root[x] = self.root[self.root[x]]
+            x = self.root[x]
+        return x
+
+    def add(self, x: int, others: np.ndarray) -> None:
+        for y in others.tolist():
+            if (a := self._find(x)) != (b := self._find(y)):
+                self.root[b] = a
+                self.links.append((x, y))
+
+
+def linking_pairs(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
+    """Those of the ``similar_pairs`` that connect all sets without cycles."""
+    forest = Forest(len(sets))
+    for x, others in similar_pairs(sets, percent, split):
+        forest.add(x, others)
+    return forest.links

@@ -8,7 +8,9 @@ documents that share such a block (a cell) can be linked. How many blocks there
 of the sets; a set takes part with the block counts of its own size class and of the next.
 
 *Tree.* The documents of a cell, in groups of bounded size, are indexed by their count vectors in an
-R-tree (``count_tree``), which bounds the overlap of pairs; pairs that survive are verified.
+R-tree (``count_tree``), which bounds the overlap of pairs; pairs that survive are verified. A pair may
+meet in several groups and counts in the first of them. Links are counted where they are found, and only
+those that connect new documents are returned as rows.
 
 Documents with equal sets are one node throughout, so copies cost nothing.
 """
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.count_tree import linking_pairs
+from orderlens.llm.count_tree import Forest, similar_pairs
 from orderlens.llm.storage import write_shared
 from orderlens.llm.word_hashes import mix, text_shingles
 
@@ -98,13 +100,26 @@ def _cell_members(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(celled, "cell long, set_id long")
 
 
+def _earlier(homes: list[list[int]], home: int) -> np.ndarray:
+    """For each set, bits for the groups before ``home`` that it is in."""
+    places = {x: k for k, x in enumerate(sorted({x for own in homes for x in own if x < home}))}
+    bits = np.zeros((len(homes), len(places) // 64 + 1), np.uint64)
+    for k, own in enumerate(homes):
+        for at in (places[x] for x in own if x < home):
+            bits[k, at // 64] |= np.uint64(1 << at % 64)
+    return bits
+
+
 def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of set ids, ``a`` and ``b``, that connect all similar sets."""
+    """Pairs of set ids, ``a`` and ``b``, that connect all similar sets, and the number of links.
+
+    Rows with ``a`` = ``b`` say in ``links`` how many documents with other sets the set is linked with.
+    """
     members = _cell_members(docs, words, percent)
     shared = members.groupBy("cell").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("other")).filter("leader < other")
     # Sets that share a cell share its leader, and are compared in that leader's group.
     grouped = write_shared(members.join(shared, "cell").select("leader", "set_id").distinct(), "join-groups")
-    texts = sets.groupBy("set_id").agg(F.min(F.xxhash64("id")).alias("row_key"), F.first("n_shingles").alias("n_shingles"))
+    texts = sets.groupBy("set_id").agg(F.min(F.xxhash64("id")).alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
     weighed = grouped.join(texts, "set_id").withColumn("weight", F.col("n_shingles") + DOCUMENT_SHINGLES)
     totals = weighed.groupBy("leader").agg(F.ceil(F.sum("weight") / GROUP_SHINGLES).cast("int").alias("parts"), F.sum("weight").alias("total"))
     small = totals.filter("parts = 1").agg(F.coalesce(F.ceil(2 * F.sum("total") / GROUP_SHINGLES), F.lit(1))).first()[0]
@@ -112,11 +127,13 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFr
     # Small groups are put together. A large group is cut into parts, and every two parts meet in a task.
     with_part = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))
     dealt = weighed.join(totals.drop("total"), "leader").select(
-        "set_id", "row_key", part.alias("part"), "parts", "leader", F.explode(with_part).alias("pair")
+        "set_id", "row_key", "copies", part.alias("part"), "parts", "leader", F.explode(with_part).alias("pair")
     )
     unit = F.when(F.col("parts") == 1, F.struct(F.pmod("leader", F.lit(small)).alias("group"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
     unit = unit.otherwise(F.struct(F.col("leader").alias("group"), "pair.i", "pair.j"))
-    dealt = dealt.select("set_id", "row_key", unit.alias("unit"), (F.col("pair.i") != F.col("pair.j")).alias("across"), (F.col("part") == F.col("pair.j")).alias("right")).distinct()
+    # The groups that each set is in tell where a pair has met before.
+    homes = dealt.groupBy("set_id").agg(F.collect_set(F.when(F.col("parts") == 1, F.pmod("leader", F.lit(small))).otherwise(F.col("leader"))).alias("homes"))
+    dealt = dealt.select("set_id", "row_key", "copies", unit.alias("unit"), (F.col("pair.i") != F.col("pair.j")).alias("across"), (F.col("part") == F.col("pair.j")).alias("right")).distinct().join(homes, "set_id")
 
     def compared(table: pa.Table) -> pa.Table:
         table = table.sort_by("right").combine_chunks()
@@ -126,13 +143,21 @@ def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFr
         first = {own: k for k, own in reversed([*enumerate(ids)]) if _set_id(hashed[k]) == own}
         rows = sorted(first.values())
         split = sum(not x for x in table["right"].take(rows).to_pylist()) if across else None
-        pairs = linking_pairs([hashed[k] for k in rows], percent, split)
-        a, b = [ids[rows[x]] for x, _ in pairs], [ids[rows[y]] for _, y in pairs]
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        copies, homes = table["copies"].to_numpy()[rows], table["homes"].take(rows).to_pylist()
+        forest, links = Forest(len(rows)), np.zeros(len(rows), np.int64)
+        for x, others in similar_pairs([hashed[k] for k in rows], percent, split, _earlier(homes, table["unit"][0].as_py()["group"])):
+            links[x] += copies[others].sum()
+            links[others] += copies[x]
+            forest.add(x, others)
+        own = np.array([ids[k] for k in rows], np.int64)
+        a, b = np.array(forest.links, np.int64).reshape(-1, 2).T
+        linked = np.flatnonzero(links)
+        columns = [np.concatenate(x) for x in ((own[a], own[linked]), (own[b], own[linked]), (np.zeros(len(a), np.int64), links[linked]))]
+        return pa.table(dict(zip(("a", "b", "links"), columns, strict=True)))
 
     rows = docs.select(F.xxhash64("id").alias("row_key"), "text")
-    chosen = dealt.join(rows, "row_key").select("unit", "set_id", "text", "across", "right")
-    return chosen.groupBy("unit").applyInArrow(compared, "a long, b long")
+    chosen = dealt.join(rows, "row_key").select("unit", "set_id", "text", "copies", "homes", "across", "right")
+    return write_shared(chosen.groupBy("unit").applyInArrow(compared, "a long, b long, links long"), "join-links")
 
 
 def similar_documents(
@@ -143,23 +168,26 @@ def similar_documents(
     A document's set holds its distinct shingles of ``words`` words (``word_hashes`` says what a word
     is); a text of fewer words is one shingle. Two documents are linked when 100 * intersection >=
     ``percent`` * union. Returns the key, ``n_shingles`` (size of the set), ``component_id`` (the
-    smallest key that can be reached over links, its own included) and ``set_id`` (equal for documents
-    with equal sets). A document without words is linked with nothing. NULL keys are linked like others
+    smallest key that can be reached over links, its own included), ``set_id`` (equal for documents
+    with equal sets) and ``n_links`` (how many other documents it is linked with, copies included). A document without words is linked with nothing. NULL keys are linked like others
     but name a component only if it has no other key. Other columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sets = write_shared(_shingle_sets(rows, words), "shingle-sets")
     filled = sets.filter("n_shingles > 0")
-    components = connected_components(_links(rows, filled, words, percent))
-    least = filled.groupBy(F.col("set_id").alias("node")).agg(F.min("id").alias("least"))
+    links = _links(rows, filled, words, percent)
+    components = connected_components(links)
+    others = links.filter("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("others"))
+    least = filled.groupBy(F.col("set_id").alias("node")).agg(F.min("id").alias("least"), F.count("*").alias("copies")).join(others, "node", "left")
     rooted = least.join(components, "node", "left").withColumn("root", F.coalesce("component", "node"))
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(named, "root").select(F.col("node").alias("set_id"), "component_id")
+    named = rooted.join(named, "root").select(F.col("node").alias("set_id"), "component_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
     return sets.join(named, "set_id", "left").select(
         F.col("id").alias(key),
         "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
         "set_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
 
 

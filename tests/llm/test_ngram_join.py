@@ -22,14 +22,16 @@ def shingles(text, words):
 
 def expected(rows, words, percent):
     sets = [shingles(t, words) for _, t in rows]
-    root = list(range(len(rows)))
+    root, links = list(range(len(rows))), [0] * len(rows)
     for a, b in combinations(range(len(rows)), 2):
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and sets[a]:
+            links[a] += 1
+            links[b] += 1
             root = [root[a] if x == root[b] else x for x in root]
     ids = {}
     for (i, _), r in zip(rows, root, strict=True):
         ids[r] = min((x for x in (i, ids.get(r)) if x is not None), default=None)
-    return sorted(((i, len(s), ids[r]) for (i, _), s, r in zip(rows, sets, root, strict=True)), key=str)
+    return sorted(((i, len(s), ids[r], n) for (i, _), s, r, n in zip(rows, sets, root, links, strict=True)), key=str)
 
 
 def edited(text, rng, share):
@@ -60,7 +62,7 @@ def test_groups_equal_a_comparison_of_all_pairs(documents, words, percent, monke
     monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 4000)
     rows = made_texts(words)
     found = ngram_join.similar_documents(documents(rows).repartition(3), words, percent)
-    result = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()), key=str)
+    result = sorted(((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in found.collect()), key=str)
     assert result == expected(rows, words, percent)
     assert len({r[2] for r in result}) < len(rows) - 20
 
