@@ -4,8 +4,8 @@
 2. A randomised singular value decomposition (Halko et al., 2011) of the weighted benchmark passages
    gives each word a short latent vector. Its products over the passages are summed by Spark.
 3. Windows of every document are compared with all passages by cosine in the latent space.
-4. For the near ones, the longest common subsequence of words tells how much of the passage the document
-   holds. Where that is not nearly all, its end, where a question has its answer, must be there too.
+4. Near passages stay if enough of their words are around the window, in any order. The longest common subsequence
+   of words then tells how much of the passage the document holds. Where that is not nearly all, its end, where a question has its answer, must be there too.
 
 The benchmark is the query set and is held by every task: its size is bounded by ``MAX_BENCHMARK_WORDS``.
 """
@@ -25,9 +25,9 @@ DIMENSIONS = 64
 _SPARE_DIMENSIONS = 16
 # Words of a document's window; windows start at every half of one.
 WINDOW = 64
-# A window is near to a passage when its vector points the same way and reaches this far along the
-# passage's own vector. Windows of common words alone are short and reach no passage.
-MIN_COSINE, MIN_REACH = 0.4, 0.45
+# A window is near to a passage when its vector reaches this far along the passage's own vector. Half of a
+# passage's words, mostly common ones and split over two windows, reach 0.15.
+MIN_REACH = 0.1
 # Share of a passage's words, in order, that makes a copy; and one that does with the passage's end.
 COPIED, PARAPHRASED = 0.8, 0.5
 ANSWER_WORDS = 4
@@ -144,12 +144,43 @@ class _Retrieval:
         rows = np.array(rows, np.float32)
         self.lengths = np.linalg.norm(rows, axis=1)
         self.queries = self._unit(rows).T
+        self.sizes = np.array([len(p) for p in passages])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.spots = np.searchsorted(vocabulary, np.concatenate(passages))
+        last = self.starts + self.sizes - 1
+        self.ends = self.spots[np.maximum(last[:, None] - np.arange(ANSWER_WORDS), self.starts[:, None])]
+        self.held = np.zeros(len(vocabulary) + 1, bool)
         self.places = [(word_places(p), word_places(p[-ANSWER_WORDS:])) for p in passages]
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
+    def _possible(self, at: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Those of the passages ``asked`` that words at these places of the vocabulary could hold in some order."""
+        self.held[at] = True
+        self.held[-1] = False
+        sizes = self.sizes[asked]
+        stops = np.cumsum(sizes)
+        spots = self.spots[np.arange(sizes.sum()) + np.repeat(self.starts[asked] - stops + sizes, sizes)]
+        share = np.add.reduceat(self.held[spots], stops - sizes, dtype=np.int64) / sizes
+        answered = self.held[self.ends[asked]].all(1)
+        self.held[at] = False
+        return asked[share >= np.where(answered, PARAPHRASED, COPIED)]
+
+    def _together(self, k: int, words: list[int]) -> float:
+        """Share of a passage that ``words`` hold, 0 without the passage's end."""
+        size, answer = len(self.passages[k]), min(ANSWER_WORDS, len(self.passages[k]))
+        return common_words(self.places[k][0], size, words) / size if common_words(self.places[k][1], answer, words) == answer else 0.0
+
+    def _around(self, at: np.ndarray, windows: np.ndarray, asked: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """Windows with each passage asked there that the words around could hold."""
+        half = WINDOW // 2
+        for window, some in zip(windows.tolist(), asked, strict=False):
+            size = int(self.sizes[some].max())
+            for k in self._possible(at[max(window * half - size, 0) : (window + 2) * half + size], some).tolist():
+                yield window, k
+
     def leaks(self, words: np.ndarray) -> list[dict]:
         """Passages that the text with these words holds, with the share of each that was found."""
         if not len(words):
@@ -159,18 +190,29 @@ class _Retrieval:
         half = WINDOW // 2
         sums = np.add.reduceat(self.vectors[at], np.arange(0, len(words), half))
         sums[:-1] += sums[1:]
-        reach = sums @ self.queries
-        near, query = np.nonzero(reach >= MIN_REACH * self.lengths)
-        close = reach[near, query] >= MIN_COSINE * np.linalg.norm(sums, axis=1)[near]
-        near, query = near[close], query[close]
+        near, query = np.nonzero(sums @ self.queries >= MIN_REACH * self.lengths)
+        if not len(near):
+            return []
+        # What the whole text cannot hold need not be looked for in its windows.
+        possible = np.zeros(len(self.passages), bool)
+        possible[self._possible(at, np.unique(self.owners[query]))] = True
+        kept = possible[self.owners[query]]
+        pairs = np.unique(near[kept] * len(self.passages) + self.owners[query[kept]])
+        windows, firsts = np.unique(pairs // len(self.passages), return_index=True)
+        asked = np.split(pairs % len(self.passages), firsts[1:])
         best: dict[int, dict] = {}
-        for window, k in sorted(set(zip(near.tolist(), self.owners[query].tolist(), strict=True))):
+        for window, k in self._around(at, windows, asked):
             size, answer = len(self.passages[k]), min(ANSWER_WORDS, len(self.passages[k]))
             around = words[max(window * half - size, 0) : (window + 2) * half + size].tolist()
             share = common_words(self.places[k][0], size, around) / size
             if share < PARAPHRASED or k in best and share <= best[k]["share"]:
                 continue
             answered = common_words(self.places[k][1], answer, around) == answer
+            if answered and share < COPIED:
+                # Common words in order are found in any long text: a paraphrase has them and the end together.
+                share = max(self._together(k, around[at : at + 2 * size]) for at in range(0, max(len(around) - size, 1), max(size // 4, 1)))
+                if share < PARAPHRASED or k in best and share <= best[k]["share"]:
+                    continue
             if share >= COPIED or answered:
                 best[k] = {"item_id": self.items[k], "share": share, "answered": answered}
         return list(best.values())

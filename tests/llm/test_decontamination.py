@@ -41,6 +41,24 @@ def test_planted_passages_are_found(spark, documents):
     assert {(r.doc_id, x.item_id) for r in found for x in r.leaks} == {*planted.items(), (None, 0)}
 
 
+def test_passages_with_half_of_their_words_are_found(spark, documents):
+    rng = random.Random(6)
+    items = [(k, " ".join(made_words(rng, rng.randrange(15, 90))), 0) for k in range(60)]
+    texts, planted = [], set()
+    for k in range(900):
+        passage = items[k % 60][1].split()
+        inner = len(passage) - leaks.ANSWER_WORDS
+        kept = -int(-len(passage) * (0.5, 0.55, 0.6)[k % 3] // 1) - leaks.ANSWER_WORDS
+        changed = set(rng.sample(range(inner), inner - kept))
+        words = made_words(rng, rng.randrange(0, 300))
+        at = rng.randrange(len(words) + 1)
+        words[at:at] = [f"new{n}" if n in changed else w for n, w in enumerate(passage)]
+        texts.append((k, " ".join(words)))
+        planted.add((k, k % 60))
+    found = leaks.mark_leaks(documents(texts), spark.createDataFrame(items, ITEMS)).select("doc_id", "leaks").collect()
+    assert planted <= {(r.doc_id, x.item_id) for r in found for x in r.leaks}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(100):
