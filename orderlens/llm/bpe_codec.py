@@ -15,7 +15,6 @@ import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
-from orderlens.llm.pieces import by_bytes, split_pieces
+from orderlens.llm.pieces import PieceMemory, by_bytes, split_pieces
 from orderlens.llm.storage import write_shared
 
 # Entries of the lexicon: a bound on its size (about 2 MB), not on the words that can be encoded.
 LEXICON_WORDS = 50_000
-# Distinct words whose ids a worker remembers, also from one task to the next (some 150 bytes each).
-_REMEMBERED = 700_000
-_known: dict[int, dict[str, bytes]] = {}
+# Ids of pieces by tokenizer.
+_known: dict[int, PieceMemory] = {}
 
 
 def _tokenizer(definition: str):
@@ -97,33 +95,39 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, text: str = "text", size
     return name
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, lexicon: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, lexicon: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
     """``docs`` with ``token_ids``: the ids of the whole text as packed little-endian 32-bit numbers.
 
     ``lexicon`` is a name that ``build_lexicon`` returned. The ids equal those of the tokenizer without
     added special tokens, truncation or padding, special strings inside texts read as it reads them by
-    default. A NULL or empty text has no ids. An existing column of that name is replaced.
+    default. A NULL or empty text has no ids. With ``decoded``, a column of that name holds the text that the
+    ids stand for, as ``decode_tokens`` gives it. Existing columns of these names are replaced.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    rest = [x for x in docs.columns if x != ids]
+    tokens = docs.sparkSession.sparkContext.broadcast(token_bytes(tokenizer_file) if decoded else None)
+    rest = [x for x in docs.columns if x not in (ids, decoded)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
         held = Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r"))
-        known = _known.setdefault(hash(definition.value), {})
+        known = _known.setdefault(hash(definition.value), PieceMemory())
         for batch in by_bytes(batches, text):
             texts = [split_pieces(x or "") for x in batch.column(text).to_pylist()]
-            if len(known) > _REMEMBERED:
-                known.clear()
-            new = list(set(chain.from_iterable(texts)).difference(known))
+            new = known.new_in(texts)
             known.update(zip(new, held.ids_of(new), strict=True))
             unseen = [x for x in new if known[x] is None]
             known.update(zip(unseen, _merge(tokenizer, unseen), strict=True))
-            packed = pa.array([b"".join(map(known.__getitem__, x)) for x in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in rest), packed], [*rest, ids])
+            packed = [b"".join(map(known.__getitem__, x)) for x in texts]
+            added = {ids: pa.array(packed, pa.binary())}
+            if decoded:
+                added[decoded] = _decoded(packed, tokens.value)
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in rest), *added.values()], [*rest, *added])
 
-    return docs.select(*rest).mapInArrow(encode, docs.select(*rest, F.lit(b"").alias(ids)).schema)
+    added = [F.lit(b"").alias(ids), *([F.lit("").alias(decoded)] if decoded else [])]
+    return docs.select(*rest).mapInArrow(encode, docs.select(*rest, *added).schema)
 
 
 def token_bytes(tokenizer_file: str) -> list[bytes]:
@@ -140,6 +144,11 @@ def token_bytes(tokenizer_file: str) -> list[bytes]:
     return [tokens.get(x, b"") for x in range(max(tokens) + 1)]
 
 
+def _decoded(packed: list[bytes | None], table: list[bytes]) -> pa.Array:
+    numbers = (np.frombuffer(x or b"", "<u4").tolist() for x in packed)
+    return pa.array([b"".join(map(table.__getitem__, x)).decode("utf-8", "replace") for x in numbers], pa.string())
+
+
 def decode_tokens(frame: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``frame`` with ``decoded``: the text that packed token ids stand for, special tokens included.
 
@@ -152,11 +161,7 @@ def decode_tokens(frame: DataFrame, tokenizer_file: str, ids: str = "token_ids",
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokens.value
         for batch in by_bytes(batches, ids):
-            texts = []
-            for packed in batch.column(ids).to_pylist():
-                numbers = np.frombuffer(packed or b"", "<u4").tolist()
-                texts.append(b"".join(map(table.__getitem__, numbers)).decode("utf-8", "replace"))
-            columns = [*(batch.column(x) for x in rest), pa.array(texts, pa.string())]
+            columns = [*(batch.column(x) for x in rest), _decoded(batch.column(ids).to_pylist(), table)]
             yield pa.RecordBatch.from_arrays(columns, [*rest, text])
 
     return frame.select(*rest).mapInArrow(decode, frame.select(*rest, F.lit("").alias(text)).schema)

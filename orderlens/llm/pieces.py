@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +18,10 @@ import pyarrow.compute as pc
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 split_pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 
+# What a worker remembers about pieces, in bytes, and what one piece takes besides its characters.
+_REMEMBERED = 96 << 20
+_PER_PIECE = 200
+
 # Text handled at once by a task, in bytes. A longer text is cut into pieces like any other.
 BATCH_BYTES = 4 << 20
 
@@ -33,3 +38,18 @@ def by_bytes(batches: Iterator[pa.RecordBatch], text: str, size: int = BATCH_BYT
             held += length
         if first < batch.num_rows:
             yield batch.slice(first)
+
+
+class PieceMemory(dict):
+    """Results for pieces that a worker has seen, also in earlier tasks, up to a size in bytes."""
+
+    size = 0
+
+    def new_in(self, texts: list[list[str]]) -> list[str]:
+        """The distinct pieces of ``texts`` without a result. Forgets all others first when the memory is full."""
+        if self.size > _REMEMBERED:
+            self.clear()
+            self.size = 0
+        new = list(set(chain.from_iterable(texts)).difference(self))
+        self.size += _PER_PIECE * len(new) + sum(map(len, new))
+        return new

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (
     bpe_codec,
+    collocations,
     decontamination,
     exact_dedup,
+    licences,
     line_templates,
     ngram_join,
     personal_data,
@@ -19,6 +21,7 @@ from orderlens.llm import (
     token_counts,
     url_rules,
 )
+from orderlens.llm.licence_texts import LICENCES, NAMES
 
 SHARDS = 40
 TOKENIZER = "byte_bpe_50k.json"
@@ -91,8 +94,7 @@ def codec_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     lexicon = bpe_codec.build_lexicon(docs, tokenizer_file())
-    encoded = bpe_codec.encode_texts(docs, tokenizer_file(), lexicon).select("doc_id", "token_ids")
-    return bpe_codec.decode_tokens(encoded, tokenizer_file()).select(
+    return bpe_codec.encode_texts(docs, tokenizer_file(), lexicon, decoded="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -108,3 +110,25 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group and fate of every document when equal texts are reduced to one."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most often occur together."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"), top=2000)
+
+
+def licence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or carries a notice of.
+
+    The score is the greatest share of a notice's words that the document holds; a name alone counts half.
+    """
+    found = licences.scan_licences(read_table(spark, folder, "documents"), LICENCES, NAMES)
+    named, noticed = F.col("places.label"), F.col("notices.label")
+    labels = [F.array_join(F.sort_array(F.array_distinct(x)), ",") for x in (named, F.concat(named, noticed))]
+    covered = F.array_max(F.col("notices.covered"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.first").alias("first_word"), F.array_max("places.first").alias("last_word"),
+        labels[0].alias("base_labels"), labels[1].alias("labels"),
+        F.greatest(F.coalesce(covered, F.lit(0.0)), F.when(F.size("places") > 0, 0.5).otherwise(0.0)).alias("score"),
+    )

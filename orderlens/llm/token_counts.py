@@ -10,11 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.pieces import by_bytes, split_pieces
+from orderlens.llm.pieces import PieceMemory, by_bytes, split_pieces
 
-# Distinct pieces whose length a worker remembers, also from one task to the next (some 100 bytes each).
-_REMEMBERED = 700_000
-_known: dict[int, dict[str, int]] = {}
+# Lengths of pieces by tokenizer.
+_known: dict[int, PieceMemory] = {}
 
 
 def count_tokens(
@@ -37,12 +36,10 @@ def count_tokens(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known = _known.setdefault(hash(definition.value), {})
+        known = _known.setdefault(hash(definition.value), PieceMemory())
         for batch in by_bytes(batches, "text"):
             texts = [split_pieces(x) for x in batch.column("text").to_pylist()]
-            if len(known) > _REMEMBERED:
-                known.clear()
-            new = list(set().union(*texts).difference(known))
+            new = known.new_in(texts)
             known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
             counts = pa.array([sum(map(known.__getitem__, x)) for x in texts], pa.int64())
             sizes = pc.binary_length(batch.column("text")).cast(pa.int64())

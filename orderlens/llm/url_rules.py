@@ -62,6 +62,9 @@ def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         best = (len(host_key) + size, len(host_key), host + path[:size], found)
             rules.append(best[2])
             verdicts.append(best[3])
+        # Several rules in a row can fill a batch.
+        if not rules:
+            continue
         urls = frame[frame["verdict"].isna()]
         yield pd.DataFrame({"row": urls["row"], "rule": rules, "verdict": verdicts})
 

@@ -45,3 +45,8 @@ def test_ranges_and_hot_hosts(spark):
 def test_empty_tables(spark):
     assert judge(spark, []) == {}
     assert judge(spark, ["http://a.net/"], []) == {0: ("a.net", "/", None, "allow")}
+
+
+def test_more_rules_than_fit_in_a_batch(spark):
+    rules = [(f"h{i}.example.com", "/", ("allow", "block")[i % 2]) for i in range(25_000)]
+    assert judge(spark, ["http://h7.example.com/x"], rules) == {0: ("h7.example.com", "/x", "h7.example.com/", "block")}
