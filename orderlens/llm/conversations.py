@@ -217,7 +217,7 @@ def audit_conversations(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     """Faults of each conversation and its cheapest repair, one row for each value of ``key``.
 
     ``turns`` has ``turn`` (position), ``role`` and ``text``. Turns count in order of position, NULL first,
-    then of role and content. Each turn's first fault counts: ``blank`` (no text), ``duplicate`` (same role and
+    then of role and a hash of the content. Each turn's first fault counts: ``blank`` (no text), ``duplicate`` (same role and
     text seen before in the conversation) or ``truncated`` (not ended by ``.``, ``!`` or ``?``). ``gaps`` are
     positions missing between the first and the last, ``illegal`` neighbours in an order that no well-formed
     conversation has. ``audit`` holds the initials of the cheapest edits in order: Keep, Rerole, Delete,

@@ -48,7 +48,8 @@ def test_pieces_join_to_the_cheapest_repair():
 
 
 def expected(rows):
-    rows = sorted(((r[1] is not None, r[1] or 0, r[2] or "", r[3] or "") for r in rows))
+    rows = [(r[1] is not None, r[1] or 0, r[2] or "", r[3] or "") for r in rows]
+    rows.sort(key=lambda r: (*r[:3], hashlib.md5(f"{len(r[2])}:{r[2]}{r[3]}".encode()).digest()))
     seen, faults = set(), ""
     for _, _, role, text in rows:
         trimmed = text.rstrip(" \t\n\x0b\x0c\r")

@@ -44,6 +44,7 @@ def test_codec_round_trip(documents, tokenizer, tokenizer_path, odd_texts):
     encoded = bpe_codec.encode_texts(docs, tokenizer_path, name)
     assert encoded.columns == [*docs.columns, "token_ids"]
     rows = bpe_codec.decode_tokens(encoded, tokenizer_path).collect()
+    assert rows == bpe_codec.encode_texts(docs, tokenizer_path, name, decoded="decoded").collect()
     assert len(rows) == len(odd_texts)
     for row in rows:
         ids = np.frombuffer(row.token_ids, "<u4").tolist()
