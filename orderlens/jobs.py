@@ -468,6 +468,10 @@ def stream_duplicate_capture_alerts(spark, data_dir, work: str | None = None) ->
     return streams.stream_duplicate_capture_alerts(spark, data_dir, work or scratch_path(spark, "stream-alerts"))
 
 
+def stream_uncategorized_product_alerts(spark, data_dir, work: str | None = None) -> DataFrame:
+    return streams.stream_uncategorized_product_alerts(spark, data_dir, work or scratch_path(spark, "stream-product-alerts"))
+
+
 def stream_landing_ingest(spark, data_dir, work: str | None = None) -> DataFrame:
     return streams.stream_landing_ingest(spark, data_dir, work or scratch_path(spark, "stream-landing"))
 

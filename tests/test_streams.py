@@ -3,11 +3,16 @@ arrive in several parts, out of order, with copies far apart, and the job restar
 
 from __future__ import annotations
 
+import csv
 import os
+import re
+import shutil
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -70,6 +75,47 @@ def test_daily_revenue_stream_restates_days(spark, sf001, parts):
     assert rows(result) == rows(batch)
 
 
+def test_many_batches_are_merged(spark, sf001, parts, monkeypatch):
+    pieces, src = parts
+    monkeypatch.setattr(streams.BatchSink.__init__, "__defaults__", (None, 2))
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    for i in range(2):
+        write_part(pieces, src, i)
+        orders = streams.stream_valid_orders(spark, src, work)
+    for table in TABLES:
+        shutil.copy(os.path.join(src, f"{table}.parquet"), os.path.join(src, f"{table}-again.parquet"))
+    assert os.listdir(os.path.join(work, "order_state-merged")) == ["upto=1"]
+    assert rows(orders) == rows(streams.stream_valid_orders(spark, src, work)) == rows(jobs.valid_orders(spark, sf001))
+
+
+def uncategorized(folder):
+    """The first record without a category of each new product, read with Python's csv module."""
+    known = set(pq.read_table(os.path.join(folder, "raw_products.parquet"))["product_id"].to_pylist())
+    first = {}
+    for line in sorted(pq.read_table(os.path.join(folder, "product_landing_rows.parquet")).to_pylist(),
+                       key=lambda x: (x["received_at"], x["source_file"], x["line_number"])):
+        fields = next(csv.reader([line["line"]]))
+        good = len(fields) == 4 and fields[0] and re.fullmatch(r"(-?[0-9]+([.][0-9]+)?)?", fields[3])
+        if line["line_number"] > 1 and good and not fields[2].strip() and fields[0] not in known:
+            price = Decimal(fields[3]) if fields[3] else None
+            first.setdefault(fields[0], (fields[0], fields[1] or None, price, line["source_file"], line["received_at"].replace(tzinfo=None)))
+    return Counter(first.values())
+
+
+def test_uncategorized_products_alert_once(spark, sf001):
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    shutil.copy(os.path.join(sf001, "raw_products.parquet"), src)
+    lines = pq.read_table(os.path.join(sf001, "product_landing_rows.parquet")).sort_by("received_at")
+    moments = sorted(set(lines["received_at"].to_pylist()))
+    middle = pc.less(lines["received_at"], pa.scalar(moments[len(moments) // 2], lines.schema.field("received_at").type))
+    pq.write_table(lines.filter(middle), os.path.join(src, "product_landing_rows.parquet"))
+    before = rows(streams.stream_uncategorized_product_alerts(spark, src, work))
+    pq.write_table(lines.filter(pc.invert(middle)), os.path.join(src, "product_landing_rows-1.parquet"))
+    after = rows(streams.stream_uncategorized_product_alerts(spark, src, work))
+    assert 0 < len(before) < len(after) and before <= after
+    assert after == rows(jobs.stream_uncategorized_product_alerts(spark, sf001)) == uncategorized(sf001)
+
+
 def test_duplicate_alerts_once_per_pair(spark, sf001, parts):
     pieces, src = parts
     work = tempfile.mkdtemp(prefix="stream-work-")
