@@ -351,12 +351,14 @@ def ingest_daily_files(spark, data_dir, target: str | None = None) -> DataFrame:
 
 def resume_ingest_after_stop(spark, data_dir, target: str | None = None) -> DataFrame:
     """Ingest in bounded runs after a run that stopped before committing its batch."""
-    landing = RawTables.load(spark, data_dir).landing_rows()
+    raw = RawTables.load(spark, data_dir)
+    landing = raw.landing_rows()
     target = target or scratch_path(spark, "ingest")
     deliveries = landing.select("source_file", "received_at").distinct().count()
     per_run = max(1, -(-deliveries // RESUME_RUNS))
     _ingest.ingest(landing, target, max_deliveries=per_run, stop_before_commit=True)
     store = _ingest.ingest_until_done(landing, target, max_deliveries=per_run)
+    _ingest.publish_ingested(store, raw)
     return store.report()
 
 

@@ -37,6 +37,8 @@ from orderlens.sources.schemas import ENTITY_TABLES, RAW_SCHEMAS
 from orderlens.sources.tables import RawTables
 
 DELIVERY = ["source_file", "received_at"]
+# Parts of each stored table that deliveries change.
+PARTS = 16
 REPORT_COLUMNS = ["source_file", "received_at", "entity", "records", "good_records", "bad_records",
                   "repeated_delivery"]
 
@@ -268,14 +270,20 @@ def publish_version(spark: SparkSession, target: str, tables: list[tuple[str, st
     )
 
 
-def current_raw_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """The table of the most recently published full refresh."""
+def published_paths(spark: SparkSession, target: str) -> dict[str, list[str]]:
+    """Where the current version of each table under ``target`` lies: one folder, or one for each part."""
     versions = spark.read.parquet(os.path.join(target, "_versions"))
-    latest = versions.where(F.col("table_name") == table).orderBy(F.desc("published_at")).limit(1)
-    path = latest.select("path").first()
-    if path is None:
+    tables = versions.groupBy("table_name", "version", "published_at").agg(F.collect_list("path").alias("paths"))
+    current = tables.groupBy("table_name").agg(F.max_by("paths", "published_at").alias("paths"))
+    return {row.table_name: sorted(row.paths) for row in current.collect()}
+
+
+def current_raw_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """The most recently published version of a table."""
+    paths = published_paths(spark, target).get(table)
+    if paths is None:
         raise FileNotFoundError(f"no published version of {table} under {target}")
-    return spark.read.parquet(path[0])
+    return spark.read.parquet(*paths)
 
 
 # Incremental ingest ---------------------------------------------------------------------------
@@ -298,15 +306,21 @@ class IngestStore:
                 return None
             raise
 
+    def published(self) -> bool:
+        """Whether tables were published from this store before."""
+        return self._read(os.path.join("tables", "_versions")) is not None
+
     def log(self) -> DataFrame | None:
         """Committed deliveries (the commit record of every finished batch)."""
         return self._read("deliveries")
 
-    def committed(self, name: str) -> DataFrame | None:
-        """Rows of a batch-written table whose batch is committed."""
+    def committed(self, name: str, batches: list[str] | None = None) -> DataFrame | None:
+        """Rows of a batch-written table whose batch is committed, or those of some batches only."""
         df, log = self._read(name), self.log()
         if df is None or log is None:
             return None
+        if batches is not None:
+            df = df.where(F.col("batch_id").isin(batches))
         return df.join(log.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
 
     def report(self) -> DataFrame:
@@ -315,17 +329,17 @@ class IngestStore:
             raise FileNotFoundError(f"nothing ingested under {self.target}")
         return log.select(*REPORT_COLUMNS)
 
-    def quarantine(self) -> DataFrame | None:
+    def quarantine(self, batches: list[str] | None = None) -> DataFrame | None:
         """Committed bad records with their reason."""
-        records = self.committed("records")
+        records = self.committed("records", batches)
         if records is None:
             return None
         return records.where(F.col("bad_reason").isNotNull()).select(
             "source_file", "received_at", "line_number", "entity", F.col("bad_reason").alias("reason"), "line")
 
-    def records(self, entity: str) -> DataFrame | None:
+    def records(self, entity: str, batches: list[str] | None = None) -> DataFrame | None:
         """Committed good records of one entity, typed, with their delivery coordinates."""
-        records = self.committed("records")
+        records = self.committed("records", batches)
         if records is None:
             return None
         return good_records(records.where(F.col("entity") == entity), entity)
@@ -387,25 +401,110 @@ def ingest_until_done(landing: DataFrame, target: str, max_deliveries: int | Non
     return IngestStore(landing.sparkSession, target)
 
 
-def publish_ingested(store: IngestStore, raw: RawTables) -> None:
-    """Store what the committed deliveries make of the raw tables, and make it current together.
+def publish_ingested(store: IngestStore, raw: RawTables, parts: int = PARTS) -> None:
+    """Bring the stored raw tables up to date with all committed deliveries, all tables together.
 
-    Tables: the six raw tables with the deliveries merged in, ``customer_history`` and ``quarantine``.
+    Tables: the six raw tables with the deliveries merged in, ``customer_history`` and ``quarantine``. Each
+    table that deliveries change lies in ``parts`` parts by the hash of its order or customer id. The first
+    call builds them from ``raw``. Later calls read and write only the parts that new deliveries have
+    records for; the other parts, and bad records stored before, stay where they are. Without new
+    deliveries nothing is written. The number of parts is settled by the first call.
     """
-    merged = {table: ingested_table(store, raw.raw(table), entity) for entity, table in ENTITY_TABLES.items()
-              if entity in DELIVERED_ENTITIES}
-    merged["raw_products"] = raw.products
-    changes = store.records("customers")
-    if changes is not None:
-        merged |= {"customer_history": customer_history(raw.customers, changes), "quarantine": store.quarantine()}
-    store_tables(store.spark, store.path("tables"), merged)
+    spark, target = store.spark, store.path("tables")
+    log = store.log()
+    batches = set() if log is None else {row.batch_id for row in log.select("batch_id").distinct().collect()}
+    held = published_paths(spark, target) if store.published() else {}
+    if held:
+        merged = current_raw_table(spark, target, "merged_batches").collect()
+        batches -= {row.batch_id for row in merged}
+        parts = merged[0].parts
+        if not batches:
+            return
+    new = sorted(batches)
+    version = uuid.uuid4().hex
+    tables = {"merged_batches": spark.createDataFrame([(x, parts) for x in new or [None]], "batch_id string, parts int").coalesce(1)}
+    if log is not None:
+        tables["quarantine"] = store.quarantine(new)
+    if not held:
+        tables["raw_products"] = raw.products
+    paths = {}
+    for name, frame in tables.items():
+        path = os.path.join(target, name, f"version={version}")
+        frame.write.mode("errorifexists").parquet(path)
+        paths[name] = [*(held.get(name, []) if name != "raw_products" else []), path]
+    for entity in DELIVERED_ENTITIES:
+        paths |= _merge_parts(store, raw.raw(ENTITY_TABLES[entity]), entity, held, new, parts, version)
+    publish_version(spark, target, [(version, name, path) for name, found in paths.items() for path in found])
+
+
+def _merge_parts(
+    store: IngestStore, raw: DataFrame, entity: str, held: dict[str, list[str]], new: list[str], parts: int, version: str
+) -> dict[str, list[str]]:
+    """Write the parts of an entity's tables that the batches ``new`` touch; returns the paths of all parts."""
+    spark, table = store.spark, ENTITY_TABLES[entity]
+    key = "customer_id" if entity == "customers" else "order_id"
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    delivered = store.records(entity)
+    if held:
+        # At most as many numbers as there are parts.
+        touched = {row[0] for row in store.records(entity, new).select(part).distinct().collect()}
+        if not touched:
+            return {}
+        delivered = delivered.where(part.isin(touched))
+        # The first version of a customer's history is the row from before any delivery.
+        source = "customer_history" if entity == "customers" else table
+        before = [path for path in held[source] if _part_of(path) in touched]
+        schema = spark.read.parquet(held[source][0]).schema
+        raw = spark.read.schema(schema).parquet(*before) if before else spark.createDataFrame([], schema)
+        if entity == "customers":
+            raw = raw.where("valid_from is null").select(*[f.name for f in RAW_SCHEMAS[table].fields])
+    paths = {}
+
+    def write(name: str, frame: DataFrame) -> None:
+        paths[name] = _write_parts(frame.withColumn("part", part), parts, store.path("tables", name, f"version={version}"))
+
+    if entity == "customers":
+        columns = [f.name for f in RAW_SCHEMAS[table].fields]
+        if delivered is None:
+            delivered = raw.limit(0).selectExpr(
+                "'' source_file", "timestamp'1970-01-01' received_at", "0L line_number", "date'1970-01-01' file_date", *columns)
+        write("customer_history", customer_history(raw, delivered))
+        write(table, spark.read.parquet(*paths["customer_history"]).where("is_current").select(*columns))
+    else:
+        write(table, merged_table(raw, delivered, entity))
+    return {
+        name: [*(path for path in held.get(name, []) if _part_of(path) not in {_part_of(x) for x in found}), *found]
+        for name, found in paths.items()
+    }
+
+
+def _part_of(path: str) -> int | None:
+    """Number of the part that a folder holds; None for a table without parts."""
+    name, _, number = os.path.basename(path).partition("=")
+    return int(number) if name == "part" else None
+
+
+def _write_parts(frame: DataFrame, parts: int, path: str) -> list[str]:
+    """Write a table with one folder for each value of ``part``; returns the folders. An empty table is one folder."""
+    frame.repartition(parts, "part").write.mode("errorifexists").partitionBy("part").parquet(path)
+    schema = frame.drop("part").schema.add("part", "integer")
+    found = sorted(row.part for row in frame.sparkSession.read.schema(schema).parquet(path).select("part").distinct().collect())
+    if not found:
+        path = os.path.join(path, "empty")
+        frame.drop("part").limit(0).write.parquet(path)
+        return [path]
+    return [os.path.join(path, f"part={number}") for number in found]
 
 
 def ingested_table(store: IngestStore, raw: DataFrame, entity: str) -> DataFrame:
-    """A raw table extended by the committed delivered records: orders upserted, customers as
-    their current versions, other entities appended with exact copies once."""
+    """A raw table extended by all committed delivered records."""
+    return merged_table(raw, store.records(entity), entity)
+
+
+def merged_table(raw: DataFrame, delivered: DataFrame | None, entity: str) -> DataFrame:
+    """A raw table extended by delivered records: orders upserted, customers as their current versions,
+    other entities appended with exact copies once."""
     cols = [f.name for f in RAW_SCHEMAS[ENTITY_TABLES[entity]].fields]
-    delivered = store.records(entity)
     if delivered is None:
         return raw
     if entity == "orders":

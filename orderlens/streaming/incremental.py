@@ -25,7 +25,7 @@ from orderlens.session import STATE_STORE
 from orderlens.sources import ingest as batch_ingest
 from orderlens.sources.landing import good_records, parse_entity, records_of
 from orderlens.sources.schemas import LANDING_ROWS, RAW_SCHEMAS
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import RawTables, read_table
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema=None) -> DataFrame:
@@ -321,14 +321,17 @@ def stream_uncategorized_product_alerts(spark: SparkSession, folder: str, work:
 
 def stream_landing_ingest(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Ingest delivered lines as a stream: each micro-batch runs the restartable batch ingest,
-    whose delivery log skips deliveries already committed by an earlier (replayed) batch."""
+    whose delivery log skips deliveries already committed by an earlier (replayed) batch. Then the
+    parts of the stored raw tables that it touches are brought up to date."""
     target = os.path.join(work, "ingest")
+    raw = RawTables.load(spark, folder)
     lines = table_stream(spark, folder, "landing_rows", LANDING_ROWS)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             batch_ingest.ingest(batch, target)
+            batch_ingest.publish_ingested(batch_ingest.IngestStore(spark, target), raw)
         finally:
             batch.unpersist()
 

@@ -277,3 +277,28 @@ def test_ingest_stores_tables_and_leaves_unknown_files(spark, odd):
     assert Counter(ingest.current_raw_table(spark, tables, "raw_orders").collect()) == Counter(orders.collect())
     assert ingest.current_raw_table(spark, tables, "quarantine").count() == store.quarantine().count()
     assert ingest.current_raw_table(spark, tables, "customer_history").filter("is_current").count() > 0
+
+
+def test_later_deliveries_rewrite_only_the_parts_they_touch(spark, odd):
+    raw = RawTables.load(spark, odd)
+    moments = sorted(r[0] for r in raw.landing_rows().select("received_at").distinct().collect())
+    early = raw.landing_rows().where(F.col("received_at") < moments[len(moments) // 2])
+    target, tables = (x := tempfile.mkdtemp(prefix="parts-")), os.path.join(x, "tables")
+    ingest.publish_ingested(ingest.ingest_until_done(early, target), raw)
+    # made-up delivery of a single order
+    header = "order_id,customer_id,order_date,status,canceled_at"
+    one = landing_frame(spark, {"orders 2026-01-20 s00.csv": [header, "O-new,C1,2026-01-20,placed,"]}, moments[-1] + dt.timedelta(days=1))
+    before = ingest.published_paths(spark, tables)
+    ingest.publish_ingested(ingest.ingest_until_done(one, target), raw)
+    after = ingest.published_paths(spark, tables)
+    changed = {name: len(set(after[name]) - set(before[name])) for name in after}
+    assert {name for name, n in changed.items() if n} == {"raw_orders", "merged_batches", "quarantine"} and changed["raw_orders"] == 1
+    # The rest in one go gives the same tables as a single run over everything.
+    store = ingest.ingest_until_done(raw.landing_rows().union(one), target)
+    ingest.publish_ingested(store, raw)
+    ingest.publish_ingested(store, raw)
+    for entity, table in ingest.ENTITY_TABLES.items():
+        expected = raw.products if entity == "products" else ingest.ingested_table(store, raw.raw(table), entity)
+        assert Counter(ingest.current_raw_table(spark, tables, table).collect()) == Counter(expected.collect()), table
+    history = ingest.customer_history(raw.customers, store.records("customers"))
+    assert Counter(ingest.current_raw_table(spark, tables, "customer_history").collect()) == Counter(history.collect())

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlens import jobs
+from orderlens.sources.ingest import current_raw_table
 from orderlens.streaming import incremental as streams
 
 TABLES = ("raw_orders", "raw_payments", "raw_order_items", "raw_refunds")
@@ -134,14 +135,18 @@ def test_duplicate_alerts_once_per_pair(spark, sf001, parts):
 def test_landing_stream_equals_batch_ingest(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-work-")
     result = jobs.stream_landing_ingest(spark, sf001, work)
-    assert rows(result) == rows(jobs.ingest_daily_files(spark, sf001))
+    target = os.path.join(work, "batch")
+    assert rows(result) == rows(jobs.ingest_daily_files(spark, sf001, target))
+    for table in ("raw_orders", "raw_customers", "raw_payments", "customer_history", "quarantine"):
+        stored = [current_raw_table(spark, os.path.join(x, "tables"), table) for x in (os.path.join(work, "ingest"), target)]
+        assert rows(stored[0]) == rows(stored[1])
     again = jobs.stream_landing_ingest(spark, sf001, work)
     assert rows(again) == rows(result)
 
 
 def test_streams_read_tables_stored_as_folders(spark, sf001):
     src = tempfile.mkdtemp(prefix="stream-src-")
-    for table in (*TABLES, "landing_rows"):
+    for table in (*TABLES, "raw_customers", "raw_products", "landing_rows"):
         spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(src, f"{table}.parquet"))
     assert rows(jobs.stream_valid_orders(spark, src)) == rows(jobs.valid_orders(spark, sf001))
     assert rows(jobs.stream_landing_ingest(spark, src)) == rows(jobs.ingest_daily_files(spark, sf001))
