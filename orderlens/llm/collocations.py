@@ -24,8 +24,9 @@ from orderlens.llm.storage import write_shared
 # ASCII capitals as small letters, ends of pieces as commas, tabs as spaces.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _WORDS = bytes(44 if x in _ENDS else 32 if x == 9 else x + 32 if 65 <= x <= 90 else x for x in range(256))
-# Text split at once, in bytes. It holds under 2 ** 21 words, so three word numbers fit in 63 bits.
-_PART = 3 << 20
+# Text split at once, in bytes.
+_PART = 12 << 20
+# Three word numbers fit in 63 bits.
 _BITS = 21
 
 _GAP = re.compile(rb"[ \t.,;:!?\n\x0b\x0c\r]")
@@ -48,6 +49,9 @@ def _triples(tokens: list[bytes]) -> tuple[pa.Array, pa.Array, pa.Array]:
     """
     numbers = {b",": 0}
     at = np.array([numbers.setdefault(x, len(numbers)) for x in tokens], np.int64)
+    if len(numbers) > 1 << _BITS:
+        half = len(tokens) // 2
+        return tuple(pa.concat_arrays(x) for x in zip(_triples(tokens[: half + 2]), _triples(tokens[half:]), strict=True))
     first, second, third = at[:-2], at[1:-1], at[2:]
     codes = first << 2 * _BITS | second << _BITS | np.where(second > 0, third, 0)
     codes, counts = np.unique(codes[first > 0], return_counts=True)
@@ -86,7 +90,7 @@ def _add_neighbours(rows: pa.Table) -> pa.Table:
 
 
 def _count_phrases(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of triples, pairs and words from a stream of triples sorted by language, pair and third word.
+    """Counts of triples, pairs and words from a stream of triples sorted by pair, language and third word.
 
     A word's pairs are spread over tasks, so its counts are parts to be added up.
     """
@@ -130,7 +134,7 @@ def phrase_counts(docs: DataFrame, min_count: int, text: str = "text", lang: str
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     stream = texts.mapInArrow(_count_triples, "lang string, pair string, third string, count long")
-    in_order = stream.repartition("lang", "pair").sortWithinPartitions("lang", "pair", "third")
+    in_order = stream.repartition("lang", "pair").sortWithinPartitions("pair", "lang", "third")
     parts = in_order.mapInArrow(_count_phrases(min_count), "lang string, phrase string, count long, words long")
     return parts.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
 

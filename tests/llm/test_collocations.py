@@ -35,7 +35,7 @@ def plain(rows, top):
     return sorted(result)
 
 
-@pytest.mark.parametrize(("part", "top"), [(3 << 20, 2000), (7, 12)])
+@pytest.mark.parametrize(("part", "top"), [(12 << 20, 2000), (7, 12)])
 def test_counts_parts_and_ranks(spark, monkeypatch, part, top):
     monkeypatch.setattr(collocations, "_PART", part)
     made = random.Random(5)
@@ -58,3 +58,13 @@ def test_exact_scores_of_large_counts(spark):
 
 def test_empty_table(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_many_different_words_are_counted_in_halves(monkeypatch):
+    tokens = [b"%d" % (i % 9) for i in range(60)] + [b",", b","]
+    whole = collocations._triples(tokens)
+    monkeypatch.setattr(collocations, "_BITS", 3)
+    halves = Counter()
+    for pair, third, count in zip(*(x.to_pylist() for x in collocations._triples(tokens)), strict=True):
+        halves[pair, third] += count
+    assert halves == {(pair, third): count for pair, third, count in zip(*(x.to_pylist() for x in whole), strict=True)}
