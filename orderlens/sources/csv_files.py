@@ -1,11 +1,10 @@
 """Raw tables from CSV export files, and their catalog entries.
 
-Each export is read by position against the declared schema: one header row, an empty field is
-NULL, dates ``yyyy-MM-dd``. Rows Spark cannot parse are kept in a corrupt-record column instead of
+Each export is read by position against the declared schema: the header row is skipped, whatever
+it says, an empty field is NULL, a quoted empty field is empty text, dates ``yyyy-MM-dd``. Text may hold
+line breaks, so each file is read by one task: export large tables as many files. Rows Spark cannot parse are kept in a corrupt-record column instead of
 failing the read half way, so every file can be checked (parse errors and required NULLs) before
 anything is replaced. Tables are then written as a new version and published together.
-
-An empty field, quoted or not, reads as NULL.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from orderlens.sources.schemas import RAW_SCHEMAS, REQUIRED
 from orderlens.sources.tables import RawTables
 
 CORRUPT = "_corrupt_record"
+# Stands for a quoted empty field while a file is parsed; a character for private use.
+_EMPTY = "\ue000"
 
 # Short descriptions stored with each table in the catalog.
 DESCRIPTIONS = {
@@ -38,18 +39,22 @@ DESCRIPTIONS = {
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One raw table's CSV files with the declared schema plus the corrupt-record column."""
     schema = T.StructType(RAW_SCHEMAS[table].fields + [T.StructField(CORRUPT, T.StringType())])
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY)
         .option("quote", '"')
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("enforceSchema", False)
+        .option("enforceSchema", True)
         .csv(path)
     )
+    texts = [f.name for f in RAW_SCHEMAS[table].fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def check_csv_table(df: DataFrame, table: str) -> DataFrame:
@@ -93,6 +98,23 @@ def load_csv_tables(spark: SparkSession, paths: dict[str, str], target: str) ->
     return report.withColumn("loaded", F.lit(loaded))
 
 
+def profile_columns(frame: DataFrame, table: str) -> DataFrame:
+    """What each column of a table holds: rows, NULLs, distinct values, least and greatest value as text."""
+    places = list(enumerate(frame.columns, 1))
+    texts = frame.select(F.explode(F.array(*[
+        F.struct(F.lit(k).cast("long").alias("position"), F.col(c).cast("string").alias("value")) for k, c in places])).alias("x"))
+    counts = texts.groupBy("x.position").agg(
+        F.count("*").alias("row_count"), F.count_if(F.col("x.value").isNull()).alias("null_count"),
+        F.countDistinct("x.value").alias("distinct_count"))
+    ends = frame.agg(F.array(*[
+        F.struct(F.lit(k).cast("long").alias("position"), F.lit(c).alias("column_name"),
+                 F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value"))
+        for k, c in places]).alias("ends")).select(F.inline("ends"))
+    filled = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("row_count", "null_count", "distinct_count")]
+    return ends.join(counts, "position", "left").select(
+        F.lit(table).alias("table_name"), "position", "column_name", *filled, "min_value", "max_value")
+
+
 def published_tables(spark: SparkSession, target: str) -> RawTables:
     """The raw tables of the latest version published under ``target``, ready for every report."""
     return RawTables.from_frames({table: current_raw_table(spark, target, table) for table in RAW_SCHEMAS})

@@ -6,8 +6,6 @@ import os
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from orderlens.sources import csv_files
 from orderlens.sources.ingest import current_raw_table
 from orderlens.sources.schemas import RAW_SCHEMAS
@@ -24,12 +22,6 @@ def export_csv(raw: RawTables, folder: str) -> dict[str, str]:
     return paths
 
 
-def blank_as_null(df):
-    """Empty text reads back as NULL from CSV, so compare with that normalisation."""
-    return df.select(*[F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).alias(f.name)
-                       if f.dataType.typeName() == "string" else F.col(f.name) for f in df.schema.fields])
-
-
 def test_csv_round_trip_and_reload(spark, odd):
     raw = RawTables.load(spark, odd)
     paths = export_csv(raw, tempfile.mkdtemp(prefix="csv-"))
@@ -39,7 +31,7 @@ def test_csv_round_trip_and_reload(spark, odd):
     for name in RAW_SCHEMAS:
         loaded = current_raw_table(spark, target, name)
         assert loaded.schema == RAW_SCHEMAS[name]
-        assert Counter(loaded.collect()) == Counter(blank_as_null(raw.raw(name)).collect()), name
+        assert Counter(loaded.collect()) == Counter(raw.raw(name).collect()), name
     again = csv_files.load_csv_tables(spark, paths, target).collect()
     assert all(r.loaded for r in again)
     assert current_raw_table(spark, target, "raw_orders").count() == report["raw_orders"].rows
@@ -87,3 +79,15 @@ def test_bad_value_in_an_optional_column_stops_the_load(spark, odd):
     report = csv_files.load_csv_tables(spark, {**paths, "raw_payments": bad}, tempfile.mkdtemp(prefix="tables-")).collect()
     assert {r.table_name: r.bad_rows for r in report if r.bad_rows} == {"raw_payments": 2}
     assert not any(r.loaded for r in report)
+
+
+def test_files_are_read_by_position(spark):
+    # made-up export with other labels, and text with quotes, commas, line breaks, spaces and Unicode
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "products.csv")
+    with open(path, "w", newline="") as f:
+        f.write('Preis,"Name, lang",id,x\nP1,"a ""b"", c\nd",  Vinhos ,1.50\nP2,"",,\nP3,é\u3000,"",-2.00\n')
+    found = csv_files.read_csv_table(spark, path, "raw_products")
+    values = [(r[0], r[1], r[2], r[3] and str(r[3]), r[4]) for r in found.orderBy("product_id").collect()]
+    assert values == [("P1", 'a "b", c\nd', "  Vinhos ", "1.50", None), ("P2", "", None, None, None), ("P3", "é\u3000", "", "-2.00", None)]
+    profile = {r.column_name: tuple(r)[3:] for r in csv_files.profile_columns(found.drop(csv_files.CORRUPT), "raw_products").collect()}
+    assert profile["list_price"] == (3, 1, 2, "-2.00", "1.50") and profile["category"] == (3, 1, 2, "", "  Vinhos ")
