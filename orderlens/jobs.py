@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import layers
+from orderlens.plans import exports, layers, views
 from orderlens.streaming import incremental as streams
 from orderlens.session import ensure_checkpoint_dir, scratch_path
 from orderlens.sources import ingest as _ingest
@@ -382,17 +383,22 @@ def merge_catalogue_changes(spark, data_dir, target: str | None = None) -> DataF
     return _ingest.current_raw_table(spark, target, "catalogue")
 
 
-def refresh_reports_from_deliveries(spark, data_dir, target: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Bring all six raw tables up to date with every delivery, publish all reports over the stored
-    tables and return the monthly revenue."""
+def tables_after_deliveries(spark, data_dir, target: str) -> RawTables:
+    """The six raw tables brought up to date with every delivery, as stored under ``target``."""
     raw = RawTables.load(spark, data_dir)
-    target = target or scratch_path(spark, "refresh")
     catalogue = merge_catalogue_changes(spark, data_dir, os.path.join(target, "catalogue"))
     store = _ingest.ingest_until_done(raw.landing_rows(), os.path.join(target, "deliveries"))
     _ingest.publish_ingested(store, RawTables.from_frames(raw.by_name() | {"raw_products": catalogue}))
-    current = {name: _ingest.current_raw_table(spark, store.path("tables"), name) for name in raw.by_name()}
+    return RawTables.from_frames({name: _ingest.current_raw_table(spark, store.path("tables"), name) for name in raw.by_name()})
+
+
+def refresh_reports_from_deliveries(spark, data_dir, target: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Bring all six raw tables up to date with every delivery, publish all reports over the stored
+    tables and return the monthly revenue."""
+    target = target or scratch_path(spark, "refresh")
+    current = tables_after_deliveries(spark, data_dir, target)
     published = os.path.join(target, f"published-{uuid.uuid4().hex}")
-    layers.publish_reporting_layers(RawTables.from_frames(current), published, as_of)
+    layers.publish_reporting_layers(current, published, as_of)
     return spark.table("monthly_revenue").orderBy("order_month")
 
 
@@ -409,6 +415,39 @@ def publish_reporting_layers(spark, data_dir, folder: str | None = None,
     return layers.publish_reporting_layers(raw, folder or scratch_path(spark, "published"), as_of)
 
 
+def export_reports_in_order(spark, data_dir, folder: str | None = None) -> DataFrame:
+    """Write the reports that are read in order as CSV files; returns their numbered lines."""
+    folder = folder or scratch_path(spark, "exports")
+    stg = staging(spark, data_dir)
+    layers.materialize_shared(stg, folder)
+    return exports.export_reports_in_order(stg, folder)
+
+
+def views_for_later_sessions(spark, data_dir, target: str | None = None, database: str | None = None,
+                             as_of: dt.date | None = None) -> DataFrame:
+    """Define the reports as lasting views, and count their rows in sessions that did not define them:
+    over the raw tables, and again once these are replaced by the tables after all deliveries.
+
+    The views stay in ``database`` (left out, a new one) as long as the session's catalog does.
+    """
+    target = target or scratch_path(spark, "views")
+    database = database or f"reports_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    views.replace_stored_tables(spark, RawTables.load(spark, data_dir).by_name(), target, database)
+    names = views.define_views(spark, database, as_of)
+
+    def rows() -> dict[str, int]:
+        later = spark.newSession()
+        with ThreadPoolExecutor(layers.CONCURRENT_WRITES) as pool:
+            return dict(zip(names, pool.map(lambda name: later.table(f"{database}.{name}").count(), names), strict=True))
+
+    before = rows()
+    current = tables_after_deliveries(spark, data_dir, os.path.join(target, "refresh"))
+    views.replace_stored_tables(spark, current.by_name(), target, database)
+    after = rows()
+    return spark.createDataFrame([(n, before[n], after[n]) for n in names], "relation string, rows_before bigint, rows_after bigint")
+
+
 def materialize_marts_by_month(spark, data_dir, folder: str | None = None) -> DataFrame:
     return layers.materialize_marts_by_month(RawTables.load(spark, data_dir), folder or scratch_path(spark, "marts"))
 
@@ -519,3 +558,36 @@ def payment_failure_rate_by_method(spark, data_dir) -> DataFrame:
 def refund_aging_by_month(spark, data_dir) -> DataFrame:
     stg = staging(spark, data_dir)
     return timeseries.refund_aging_by_month(stg.raw.distinct("raw_refunds"), stg.order_ledger)
+
+
+def active_buyers_by_day(spark, data_dir) -> DataFrame:
+    return behaviour.active_buyers_by_day(staging(spark, data_dir).valid_orders)
+
+
+def net_revenue_by_category(spark, data_dir) -> DataFrame:
+    return products.net_revenue_by_category(staging(spark, data_dir))
+
+
+def explain_revenue_restatements(spark, data_dir) -> DataFrame:
+    """Why merging the deliveries changes each month's net revenue."""
+    raw = RawTables.load(spark, data_dir)
+    landing = raw.landing_rows()
+    merged = {
+        f"raw_{entity}": _ingest.merged_table(raw.raw(f"raw_{entity}"), _ingest.good_delivered(landing, entity), entity)
+        for entity in ("order_items", "payments", "refunds")
+    }
+    # Orders that no delivery names keep all their rows, so that the same one counts before and after.
+    delivered = _ingest.good_delivered(landing, "orders")
+    kept = raw.orders.join(delivered.select("order_id"), "order_id", "left_anti").select(*raw.orders.columns)
+    merged["raw_orders"] = kept.unionByName(_ingest.current_orders(raw.orders.limit(0), delivered))
+    after = Staging(RawTables.from_frames(raw.by_name() | merged))
+    return timeseries.explain_revenue_restatements(Staging(raw).order_ledger, after.order_ledger, raw.orders)
+
+
+def price_divergence_on_order_date(spark, data_dir) -> DataFrame:
+    raw = RawTables.load(spark, data_dir)
+    landing = raw.landing_rows()
+    orders = _ingest.current_orders(raw.orders, _ingest.good_delivered(landing, "orders"))
+    lines = _ingest.merged_table(raw.order_items, _ingest.good_delivered(landing, "order_items"), "order_items")
+    periods = products.list_price_periods(raw.products, _ingest.good_delivered(raw.product_landing_rows(), "products"))
+    return products.price_divergence_on_order_date(orders, lines, periods)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import exact_ratio, money, month_key, zero_money
@@ -171,3 +171,31 @@ def rfm_quintile_scores(summary: DataFrame) -> DataFrame:
         "rfm_segment",
         F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")),
     )
+
+
+def active_buyers_by_day(valid_orders: DataFrame, windows: tuple[int, ...] = (7, 30, 365)) -> DataFrame:
+    """Exact number of different buyers in the last days, for every calendar day.
+
+    A purchase keeps its buyer active until the window ends or the buyer's next purchase takes over. So
+    each purchase day adds one buyer on its day and takes one away on a later day, and the running sum of
+    these changes is the count: no window of days is ever gathered.
+    """
+    days = valid_orders.select("customer_id", "order_date").distinct()
+    following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    days = days.withColumn("following", following)
+    names = [f"buyers_{w}d" for w in windows]
+    ends = [F.least("following", F.date_add("order_date", w)) for w in windows]
+
+    def change(day, values) -> Column:
+        return F.struct(day.alias("order_date"), *(v.cast("bigint").alias(n) for n, v in zip(names, values, strict=True)))
+
+    entered = change(F.col("order_date"), [F.lit(1)] * len(windows))
+    left = [change(end, [F.lit(-1 if k == at else 0) for k in range(len(windows))]) for at, end in enumerate(ends)]
+    changes = days.select(F.explode(F.array(entered, *left)).alias("c")).groupBy("c.order_date").agg(*(F.sum(f"c.{n}").alias(n) for n in names))
+    span = days.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).where(F.col("first").isNotNull())
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("order_date"))
+    # One row per calendar day from here on.
+    so_far = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.join(changes, "order_date", "left").select(
+        "order_date", *(F.sum(F.coalesce(n, F.lit(0))).over(so_far).cast("bigint").alias(n) for n in names)
+    )

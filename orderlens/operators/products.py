@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import exact_ratio, money
+from orderlens.functions.expressions import exact_ratio, money, zero_money
 from orderlens.operators.quality import price_divergence_pairs
 from orderlens.operators.staging import Staging
 
@@ -150,3 +150,72 @@ def basket_pairs(stg: Staging, min_orders: int = 20, block_size: int = 256) -> D
         (F.col("orders_together") * F.lit(n_orders).cast("double")
          / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
     )
+
+
+def net_revenue_by_category(stg: Staging) -> DataFrame:
+    """Net revenue per month and category, with each order's refunds shared out over its categories.
+
+    Refunds are shared in proportion to revenue (negative revenue counts as 0), cut to whole cents; what
+    is left goes to the category with the largest revenue. The window spans one order's categories.
+    """
+    products = stg.dim_products.groupBy("product_id").agg(F.min("category").alias("category"))
+    orders = stg.order_ledger.select("order_id", "order_month", "total_refunds")
+    lines = stg.raw.distinct("raw_order_items").groupBy("order_id", "product_id").agg(
+        money(F.sum(F.col("quantity") * F.col("unit_price"))).alias("revenue"))
+    parts = lines.join(products, "product_id", "left").groupBy("order_id", "category").agg(money(F.sum("revenue")).alias("revenue"))
+    parts = parts.join(orders, "order_id", "inner")
+
+    def cents(value) -> Column:
+        return (value * 100).cast("decimal(18,0)")
+
+    order = Window.partitionBy("order_id")
+    first = F.row_number().over(order.orderBy(F.desc("revenue"), F.asc_nulls_last("category"))) == 1
+    weight = cents(F.greatest(F.col("revenue"), zero_money()))
+    parts = parts.withColumn("weight", weight).withColumn("is_largest", first)
+    parts = parts.withColumn("weights", F.sum("weight").over(order).cast("decimal(18,0)"))
+    product = cents(F.col("total_refunds")) * F.col("weight")
+    share = F.when(F.col("weights") > 0, (product - product % F.col("weights")) / F.col("weights")).otherwise(0)
+    parts = parts.withColumn("share", money(share.cast("decimal(36,0)") / 100))
+    rest = F.when(F.col("is_largest"), F.col("total_refunds") - F.sum("share").over(order)).otherwise(0)
+    parts = parts.withColumn("refunds", money(F.col("share") + rest))
+    return parts.groupBy("order_month", "category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        money(F.sum("revenue")).alias("gross_revenue"),
+        money(F.sum("refunds")).alias("allocated_refunds"),
+        money(F.sum(F.col("revenue") - F.col("refunds"))).alias("net_revenue"),
+    )
+
+
+def list_price_periods(products: DataFrame, delivered: DataFrame) -> DataFrame:
+    """When each list price was in force: ``price_since`` (NULL for the first) up to ``price_until``.
+
+    The catalogue's row is the first price (of differing rows the last by name, category and price);
+    ``delivered`` are its good delivered records, of which the last of a file date counts.
+    """
+    first = products.groupBy("product_id").agg(
+        F.max(F.struct("product_name", "category", "list_price")).alias("p")
+    ).select("product_id", F.lit(None).cast("date").alias("price_since"), "p.list_price")
+    later = delivered.groupBy("product_id", F.col("file_date").alias("price_since")).agg(
+        F.max_by("list_price", F.struct("received_at", "line_number")).alias("list_price")
+    )
+    following = F.lead("price_since").over(Window.partitionBy("product_id").orderBy(F.asc_nulls_first("price_since")))
+    return first.unionByName(later).withColumn("price_until", following)
+
+
+def price_divergence_on_order_date(orders: DataFrame, lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Order lines sold away from the list price that was in force on their order date.
+
+    Prices grow with the catalogue, not with orders, so the join on the product is left to Spark: it
+    broadcasts them where they are small and splits the best seller's partition where they are not.
+    """
+    dated = lines.distinct().join(orders.groupBy("order_id").agg(F.min("order_date").alias("order_date")), "order_id", "inner")
+    in_force = (
+        (dated["product_id"] == periods["product_id"])
+        & (periods["price_since"].isNull() | (periods["price_since"] <= dated["order_date"]))
+        & (periods["price_until"].isNull() | (dated["order_date"] < periods["price_until"]))
+        & (dated["unit_price"] != periods["list_price"])
+    )
+    return dated.join(periods, in_force, "inner").select(
+        "order_item_id", "order_id", dated["product_id"], "order_date", F.col("unit_price").alias("sold_price"),
+        "list_price", "price_since", money(F.col("unit_price") - F.col("list_price")).alias("price_diff"),
+    )

@@ -719,3 +719,35 @@ sums AS (
   SELECT 'primary_category_by_order', order_id, category, SUM(line_revenue) FROM l GROUP BY order_id, category)
 SELECT report, item, category, CAST(revenue AS DECIMAL(38,2)) AS revenue FROM sums
 QUALIFY row_number() OVER (PARTITION BY report, item ORDER BY revenue DESC, category) = 1"""
+
+ACTIVE_BUYERS_BY_DAY = STAGING + """,
+span AS (SELECT MIN(order_date) AS first_day, MAX(order_date) AS last_day FROM valid_orders),
+calendar AS (
+  SELECT CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM span WHERE first_day IS NOT NULL)
+SELECT c.day AS order_date,
+       COUNT(DISTINCT CASE WHEN v.order_date > c.day - 7 THEN v.customer_id END) AS buyers_7d,
+       COUNT(DISTINCT CASE WHEN v.order_date > c.day - 30 THEN v.customer_id END) AS buyers_30d,
+       COUNT(DISTINCT v.customer_id) AS buyers_365d
+FROM calendar c LEFT JOIN valid_orders v ON v.order_date <= c.day AND v.order_date > c.day - 365
+GROUP BY c.day"""
+
+NET_REVENUE_BY_CATEGORY = STAGING + """,
+labels AS (SELECT product_id, MIN(category) AS category FROM dim_products GROUP BY product_id),
+parts AS (
+  SELECT l.order_id, l.order_month, l.total_refunds, p.category, SUM(i.quantity * i.unit_price) AS revenue
+  FROM ledger l JOIN items_d i ON l.order_id = i.order_id LEFT JOIN labels p ON i.product_id = p.product_id
+  GROUP BY ALL),
+weighted AS (
+  SELECT *, CAST(100 * greatest(revenue, 0) AS HUGEINT) AS weight, CAST(100 * total_refunds AS HUGEINT) AS refund,
+         row_number() OVER (PARTITION BY order_id ORDER BY revenue DESC, category ASC NULLS LAST) AS place
+  FROM parts),
+shared AS (
+  SELECT *, COALESCE(refund * weight // NULLIF(SUM(weight) OVER (PARTITION BY order_id), 0), 0) AS share FROM weighted),
+allocated AS (
+  SELECT *, share + CASE WHEN place = 1 THEN refund - SUM(share) OVER (PARTITION BY order_id) ELSE 0 END AS cents
+  FROM shared)
+SELECT order_month, category, COUNT(*) AS orders, CAST(SUM(revenue) AS DECIMAL(38,2)) AS gross_revenue,
+       CAST(CAST(SUM(cents) AS DECIMAL(36,0)) * 0.01 AS DECIMAL(38,2)) AS allocated_refunds,
+       CAST(SUM(revenue) - CAST(SUM(cents) AS DECIMAL(34,0)) * 0.01 AS DECIMAL(38,2)) AS net_revenue
+FROM allocated GROUP BY order_month, category"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import (
@@ -200,3 +200,41 @@ def daily_revenue_anomalies(daily: DataFrame, threshold_pct: int | float = 50) -
         F.when(known, exact_ratio("_off", "_expected", 1, den_scale=2, factor=100)).alias("deviation_pct"),
         F.coalesce(known & beyond, F.lit(False)).alias("is_anomaly"),
     )
+
+
+def explain_revenue_restatements(before: DataFrame, after: DataFrame, known_orders: DataFrame) -> DataFrame:
+    """Why each month's net revenue differs between two states of the ledger, by reason.
+
+    ``known_orders`` holds the order ids of the earlier state, in the ledger or not. Reasons: ``new``,
+    ``gained`` (known, but did not count before), ``lost``, ``moved`` to another month, and else a change
+    of ``items`` or ``refunds``. Unchanged orders drop out right after the join.
+    """
+    columns = ["order_month", "gross_revenue", "total_refunds", "net_revenue"]
+
+    def side(ledger: DataFrame, name: str) -> DataFrame:
+        return ledger.select("order_id", F.struct(*columns).alias(name))
+
+    both = side(before, "old").join(side(after, "new"), "order_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    known = known_orders.select("order_id", F.lit(True).alias("known")).distinct()
+    both = both.join(known, "order_id", "left")
+
+    def entry(month: str, reason: str, change, when) -> Column:
+        return F.when(when, F.struct(F.col(month).alias("order_month"), F.lit(reason).alias("reason"), money(change).alias("change")))
+
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    moved = old & new & (F.col("old.order_month") != F.col("new.order_month"))
+    stayed = old & new & ~moved
+    entries = F.array(
+        entry("new.order_month", "new", F.col("new.net_revenue"), ~old & F.col("known").isNull()),
+        entry("new.order_month", "gained", F.col("new.net_revenue"), ~old & F.col("known").isNotNull()),
+        entry("old.order_month", "lost", -F.col("old.net_revenue"), ~new),
+        entry("old.order_month", "moved", -F.col("old.net_revenue"), moved),
+        entry("new.order_month", "moved", F.col("new.net_revenue"), moved),
+        entry("new.order_month", "items", F.col("new.gross_revenue") - F.col("old.gross_revenue"),
+              stayed & (F.col("old.gross_revenue") != F.col("new.gross_revenue"))),
+        entry("new.order_month", "refunds", F.col("old.total_refunds") - F.col("new.total_refunds"),
+              stayed & (F.col("old.total_refunds") != F.col("new.total_refunds"))),
+    )
+    return both.select(F.inline(F.array_compact(entries))).groupBy("order_month", "reason").agg(
+        F.count(F.lit(1)).alias("orders"), money(F.sum("change")).alias("revenue_change")
+    )

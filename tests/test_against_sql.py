@@ -29,7 +29,7 @@ REPORTS = [
     "new_vs_returning_revenue_by_month", "country_category_revenue", "product_daily_revenue", "basket_pairs",
     "rfm_quintile_scores", "payment_failure_rate_by_method", "refund_aging_by_month",
     "settle_canceled_orders", "customer_lifetime_value_by_cohort", "daily_revenue_anomalies",
-    "reports_with_category_overrides",
+    "reports_with_category_overrides", "active_buyers_by_day", "net_revenue_by_category",
 ]
 
 
