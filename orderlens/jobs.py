@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import exports, layers, views
 from orderlens.streaming import incremental as streams
-from orderlens.session import ensure_checkpoint_dir, scratch_path
+from orderlens.session import checkpointed, ensure_checkpoint_dir, scratch_path
 from orderlens.sources import ingest as _ingest
 from orderlens.operators import approx, behaviour, marts, metrics, models, payments, products, quality, timeseries
 from orderlens.operators.staging import Staging, apply_category_overrides as _apply_overrides, category_reports
@@ -588,6 +588,8 @@ def price_divergence_on_order_date(spark, data_dir) -> DataFrame:
     raw = RawTables.load(spark, data_dir)
     landing = raw.landing_rows()
     orders = _ingest.current_orders(raw.orders, _ingest.good_delivered(landing, "orders"))
-    lines = _ingest.merged_table(raw.order_items, _ingest.good_delivered(landing, "order_items"), "order_items")
+    # Parsed once and kept: conditions pushed into the parsing would repeat it for every column.
+    delivered = checkpointed(_ingest.good_delivered(landing, "order_items"))
+    lines = _ingest.merged_table(raw.order_items, delivered, "order_items")
     periods = products.list_price_periods(raw.products, _ingest.good_delivered(raw.product_landing_rows(), "products"))
     return products.price_divergence_on_order_date(orders, lines, periods)

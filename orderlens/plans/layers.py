@@ -167,12 +167,21 @@ def mart_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts).select("mart", "order_month", "row_count")
 
 
+def changed_customers(before: Staging, after: Staging) -> DataFrame:
+    """Ids of customers whose name, sign-up date or country differs after the merge; all were NULL for new ones."""
+    attributes = ["customer_name", "signup_date", "country"]
+    old = before.customer_profile.select("customer_id", *[F.col(c).alias(f"old_{c}") for c in attributes])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in attributes])
+    return after.customer_profile.join(old, "customer_id", "left").where(~same).select("customer_id")
+
+
 def months_to_refresh(before: Staging, after: Staging, touched_orders: DataFrame) -> DataFrame:
-    """Months whose mart rows can change after touched orders.
+    """Months whose mart rows can change after touched orders and changed customers.
 
     A touched order's months are its order month before and after the merge. First purchases and
     previous-month values reach forward, so every month from the earliest touched month onward
-    that has ledger rows before or after is listed.
+    that has ledger rows before or after is listed. The order mart also shows customer values, so every
+    month with an order of a changed customer is listed, however early.
     """
     def month_of(orders: DataFrame) -> DataFrame:
         return orders.join(touched_orders, "order_id", "left_semi").select(
@@ -180,25 +189,28 @@ def months_to_refresh(before: Staging, after: Staging, touched_orders: DataFrame
 
     touched_months = month_of(before.raw.distinct("raw_orders")).unionByName(month_of(after.raw.orders))
     earliest = touched_months.agg(F.min("order_month")).scalar()
-    ledger_months = before.order_ledger.select("order_month").unionByName(after.order_ledger.select("order_month"))
-    return ledger_months.where(F.col("order_month") >= earliest).distinct()
-
-
-def empty_after(months: DataFrame, after: Staging) -> bool:
-    """True when a month to refresh has no ledger rows any more (its partitions must go)."""
-    gone = months.join(after.order_ledger.select("order_month").distinct(), "order_month", "left_anti")
-    return gone.limit(1).count() > 0
+    columns = ["order_month", "customer_id"]
+    buyers = before.order_ledger.select(*columns).unionByName(after.order_ledger.select(*columns)).distinct()
+    of_changed = buyers.join(changed_customers(before, after), "customer_id", "left_semi")
+    later = buyers.where(F.col("order_month") >= earliest)
+    return later.select("order_month").unionByName(of_changed.select("order_month")).distinct()
 
 
 def refresh_marts(before: Staging, after: Staging, touched_orders: DataFrame, folder: str) -> DataFrame:
     """Rewrite only the month partitions that can change; returns those months.
 
-    If a listed month lost all its rows, partitions cannot be emptied by a partition overwrite, so
-    the marts are then rewritten whole; the result is the same either way.
+    Overwriting by partition leaves a month alone that has no rows any more, so such months are written
+    as empty partitions one by one.
     """
     months = months_to_refresh(before, after, touched_orders)
     months = months.checkpoint(eager=True)
-    write_marts(after, folder, None if empty_after(months, after) else months)
+    write_marts(after, folder, months)
+    # One row per month: bounded by the calendar.
+    gone = months.join(after.order_ledger.select("order_month").distinct(), "order_month", "left_anti").collect()
+    for name, frame in mart_frames(after).items() if gone else ():
+        empty = after.raw.spark.createDataFrame([], frame.drop("order_month").schema)
+        for row in gone:
+            empty.write.mode("overwrite").parquet(os.path.join(folder, name, f"order_month={row.order_month}"))
     return months
 
 

@@ -40,6 +40,26 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001):
     assert min(months) >= "2024-01"
 
 
+def test_refresh_rewrites_changed_customers_months_and_empties_lost_ones(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    raw = RawTables.load(spark, sf001)
+    before = jobs.Staging(raw)
+    layers.write_marts(before, folder)
+    first = before.order_ledger.join(raw.customers, "customer_id", "left_semi").orderBy("order_date", "order_id").first()
+    renamed = F.when(F.col("customer_id") == first.customer_id, "Someone Else").otherwise(F.col("customer_name"))
+    last = F.date_format("order_date", "yyyy-MM") == "2025-12"
+    after = jobs.Staging(RawTables.from_frames(raw.by_name() | {
+        "raw_customers": raw.customers.withColumn("customer_name", renamed), "raw_orders": raw.orders.where(~last)}))
+    files = lambda: {str(f.relative_to(tmp_path)) for f in tmp_path.glob("*/order_month=*/*.parquet")}
+    old = files()
+    months = {r.order_month for r in layers.refresh_marts(before, after, raw.orders.where(last).select("order_id"), folder).collect()}
+    bought = before.order_ledger.where(F.col("customer_id") == first.customer_id).select("order_month").distinct()
+    assert months == {r.order_month for r in bought.collect()} | {"2025-12"}
+    assert {f for f in old if f.split("order_month=")[1][:7] not in months} == old & files()
+    for name, df in layers.mart_frames(after).items():
+        assert rows(layers.read_mart(spark, folder, name, df.columns)) == rows(df), name
+
+
 def test_published_relations_equal_their_queries(spark, sf001):
     folder = tempfile.mkdtemp(prefix="published-")
     counts = {r.relation: r.row_count for r in jobs.publish_reporting_layers(spark, sf001, folder).collect()}
