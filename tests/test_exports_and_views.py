@@ -35,6 +35,15 @@ def test_views_equal_the_jobs_of_their_names(spark, odd, tmp_path):
     assert spark.newSession().table("lasting_views.fact_orders").count() == 0
 
 
+def test_views_follow_the_replaced_tables(spark, sf001):
+    counts = {r.relation: r for r in jobs.views_for_later_sessions(spark, sf001, database="followed").collect()}
+    stored = Staging(RawTables.from_catalog(spark, "followed"))
+    assert len(counts) == 19
+    assert counts["valid_orders"].rows_before == jobs.valid_orders(spark, sf001).count()
+    assert counts["valid_orders"].rows_after == stored.valid_orders.count() > counts["valid_orders"].rows_before
+    assert counts["dim_products"].rows_after == stored.dim_products.count()
+
+
 def test_exported_files_read_in_line_order(spark, odd, tmp_path):
     lines = jobs.export_reports_in_order(spark, odd, str(tmp_path)).collect()
     by_report = defaultdict(dict)
