@@ -206,25 +206,25 @@ def table_counts(raw: RawTables, names=None) -> DataFrame:
 def dq_required_columns(raw: RawTables) -> DataFrame:
     """Violation counts per (table, check): required NULLs, copies, id conflicts and ranges.
 
-    Counts run over all stored rows except ``id_conflicts``, which looks at distinct rows.
+    Counts run over all stored rows except ``id_conflicts``, which looks at distinct rows. Each table is
+    read once: its rows are reduced to distinct ones with their number of copies, and these to ids.
     """
     parts = []
-    for name in RAW_SCHEMAS:
+    for name, schema in RAW_SCHEMAS.items():
         required_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[name]])
         checks = {"required_null": required_null, **range_checks(name)}
-        stored = raw.raw(name)
-        for check, cond in checks.items():
-            parts.append(_measure(stored, name, check, F.count_if(cond)))
-        # duplicate_rows = stored rows - distinct rows, folded by the final sum
-        parts.append(_measure(stored, name, "duplicate_rows", F.count(F.lit(1))))
-        parts.append(_measure(raw.distinct(name), name, "duplicate_rows", -F.count(F.lit(1))))
-        per_id = raw.distinct(name).groupBy(RAW_SCHEMAS[name].fields[0].name).agg(
-            F.count(F.lit(1)).alias("_n"))
-        parts.append(_measure(per_id, name, "id_conflicts", F.count_if(F.col("_n") > 1)))
-    long = reduce(DataFrame.unionByName, parts)
-    return long.groupBy("table_name", F.col("metric").alias("check_name")).agg(
-        F.sum("value").cast("bigint").alias("violations")
-    )
+        distinct = raw.raw(name).groupBy(*schema.names).agg(F.count(F.lit(1)).alias("_copies"))
+        per_id = distinct.groupBy(schema.names[0]).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum(F.col("_copies") - 1).alias("duplicate_rows"),
+            *[F.sum(F.when(cond, F.col("_copies"))).alias(check) for check, cond in checks.items()],
+        )
+        found = {"id_conflicts": F.count_if(F.col("_rows") > 1)}
+        found |= {check: F.coalesce(F.sum(check), F.lit(0)) for check in ("duplicate_rows", *checks)}
+        counts = [F.struct(F.lit(name).alias("table_name"), F.lit(check).alias("check_name"),
+                           value.cast("bigint").alias("violations")) for check, value in found.items()]
+        parts.append(per_id.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Reference columns checked for orphans: (child table, child column, parent table, parent column).
