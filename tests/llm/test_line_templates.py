@@ -17,19 +17,37 @@ def template(line):
     return (len(tokens), *tokens[: max(DEPTH, math.ceil(len(tokens) / 2))]) if tokens else None
 
 
+def word_triples(text):
+    words = text.lower().split()
+    return {tuple(words[k : k + 3]) for k in range(max(len(words) - 2, 1))} if words else set()
+
+
 def expected(texts, least):
-    forms = defaultdict(set)
+    """Lines stay unless their template is in ``least`` groups of texts that hold something new besides."""
+    held = defaultdict(set)
     for text in filter(None, texts):
         for line in text.split("\n"):
-            forms[template(line)].add((text.count("\n"), math.floor(math.log2(len(text)) * 4)))
-    keep = lambda line: template(line) is None or len(forms[template(line)]) < least
-    return [t and "\n".join(filter(keep, t.split("\n"))) for t in texts]
+            held[template(line)].add(text)
+    held.pop(None, None)
+    recurs = lambda line: len(held.get(template(line), ())) >= least
+    lines = [line for text in filter(None, set(texts)) for line in text.split("\n")]
+    known = set().union(*(word_triples(line) for line in lines if recurs(line)))
+    own = {t: word_triples("\n".join(x for x in t.split("\n") if not recurs(x))) for t in filter(None, set(texts))}
+    own = {t: triples for t, triples in own.items() if 2 * len(triples & known) < len(triples)}
+    group = {t: t for t in own}
+    for a in own:
+        for b in own:
+            if 4 * len(own[a] & own[b]) >= min(len(own[a]), len(own[b])) and group[a] != group[b]:
+                old = group[b]
+                group = {t: group[a] if g == old else g for t, g in group.items()}
+    dropped = {k for k, found in held.items() if len({group[t] for t in found if t in group}) >= least}
+    return [t and "\n".join(x for x in t.split("\n") if template(x) not in dropped) for t in texts]
 
 
 def made_texts():
     """Made-up pages: own sentences between a footer with a changing year and a shared notice."""
     notice = "the content of this page is made available to all readers under terms that differ by country and year"
-    texts = [f"Own words number{k}x here{'. More of them' * k}\n\n  Copyright 20{k:02} Some  Owner\n{notice} {k * 'x'}z end" for k in range(12)]
+    texts = [f"Own words number{k}x here{f'. More of number{k}x' * k}\n\n  Copyright 20{k:02} Some  Owner\n{notice} {k * 'x'}z end" for k in range(12)]
     copy = "\n".join(f"A line of the copied text, {word}" for word in ("first", "second", "third"))
     return [*texts, *[copy] * 30, None, "", "\n", "Copyright 1999 Some Owner", "word " * 50_000]
 
@@ -74,5 +92,29 @@ def test_footer_of_pages_of_one_layout_goes(documents):
     assert {r.doc_id: r.text for r in rows} == {k: t.removesuffix("\n" + footer) for k, t in enumerate(pages)}
 
 
+def made_words(rng, count):
+    return ["".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(count)]
+
+
+def test_notice_on_pages_with_few_own_words_goes(documents):
+    rng = random.Random(1)
+    notice = "\n".join(" ".join(made_words(rng, 20)) for _ in range(5))
+    own = [" ".join(made_words(rng, 12)) for _ in range(60)]
+    texts = [f"{line}\n{notice}" for line in own]
+    assert expected(texts, 5) == own
+    assert {r.doc_id: r.text for r in drop_template_lines(documents([*enumerate(texts)])).collect()} == dict(enumerate(own))
+
+
+def test_short_edited_copies_keep_their_lines(documents):
+    rng = random.Random(2)
+    first, second = made_words(rng, 12), " ".join(made_words(rng, 12))
+    texts = []
+    for _ in range(60):
+        at = rng.randrange(12)
+        texts.append(" ".join([*first[:at], *made_words(rng, 1), *first[at + 1 :]]) + "\n" + second)
+    assert expected(texts, 5) == texts
+    assert drop_template_lines(documents([*enumerate(texts)])).filter("dropped_lines > 0").count() == 0
+
+
 def test_empty_table(documents):
     assert drop_template_lines(documents([])).count() == 0
