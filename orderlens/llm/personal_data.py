@@ -3,12 +3,14 @@
 E-mail addresses, IP addresses, card and phone numbers have forms that can be matched. They are the
 seeds of a bootstrap (after Riloff and Jones, 1999): the words before them are patterns, patterns point
 to further identifiers, and these support patterns in turn. Scores pass over this graph of patterns and
-instances for a few rounds; what only trusted patterns introduce is personal data as well.
+instances until no score changes; what only trusted patterns introduce is personal data as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import write_shared
@@ -24,10 +26,16 @@ FORMS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = list(FORMS)
-# Tokens that could be an identifier: five digits or more.
-_CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){5}+\S*+"
+# Tokens that could be an identifier: those with a digit or @.
+_CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# Marks that end a sentence or a bracket are no part of an identifier.
+_CLOSING = r"(?<![.,;:!?)\]}>\"'])[.,;:!?)\]}>\"']++$"
 # A pattern is trusted from this share of known instances, and with so many different ones.
-TRUST, SUPPORT, ROUNDS = 0.8, 4, 3
+TRUST, SUPPORT = 0.8, 4
+# Scores are whole thousandths, so that they settle after finitely many rounds.
+_FULL = 1000
+# Matches whose positions are added up in one go.
+_BLOCK = 128
 
 
 def _digits(value: Column) -> Column:
@@ -57,19 +65,44 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` with ``start`` and ``stop`` in code points, and the text ``before`` it."""
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int,value:string,before:string>>").alias("out"))
+    """Every match of ``pattern`` with ``start`` and ``stop`` in code points, and the text ``before`` it.
+
+    Positions are summed in blocks, and the blocks' lengths after that: a list that grows by one match at a
+    time is copied at each, which would take too long for texts with many thousands.
+    """
+    match = "struct<start:int,stop:int,value:string,before:string>"
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         stop = start + F.length(pair["value"])
-        match = F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"), pair["gap"].alias("before"))
-        return F.struct(stop.alias("at"), F.concat(state["out"], F.array(match)).alias("out"))
+        found = F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"), pair["gap"].alias("before"))
+        return F.struct(stop.alias("at"), F.concat(state["out"], F.array(found)).alias("out"))
+
+    def block_places(pairs: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / _BLOCK).cast("int"))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{match}>").alias("out"))
+        return F.transform(blocks, lambda b: F.aggregate(F.slice(pairs, b * _BLOCK + 1, F.lit(_BLOCK)), first, step))
+
+    def moved(blocks: Column) -> Column:
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+        add = lambda state, block: F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["out"], F.array(state["at"])).alias("out"))
+        move = lambda m, by: F.struct((m["start"] + by).alias("start"), (m["stop"] + by).alias("stop"), m["value"], m["before"])
+        starts = F.aggregate(blocks, first, add, lambda state: state["out"])
+        return F.flatten(F.zip_with(blocks, starts, lambda block, by: F.transform(block["out"], lambda m: move(m, by))))
+
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        pairs = F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+        some = _with(_with(pairs, block_places), moved)
+        return F.when(F.size(found) > 0, some).otherwise(F.array().cast(f"array<{match}>"))
 
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    return F.aggregate(pairs, first, step, lambda state: state["out"])
+    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _base_matches(text: Column) -> Column:
@@ -85,7 +118,7 @@ def _base_matches(text: Column) -> Column:
 
 def _context(before: Column) -> Column:
     """The two words before a match, without case and marks; NULL where there are fewer."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.right(before, F.lit(80))), r"[^\p{L}]+", " ")), " ")
+    words = F.split(F.trim(F.regexp_replace(F.lower(before), r"[^\p{L}]+", " ")), " ")
     return F.when(F.size(words) >= 2, F.concat_ws(" ", F.slice(words, -2, 2)))
 
 
@@ -103,17 +136,32 @@ def learned_identifiers(mentions: DataFrame) -> DataFrame:
     """
     edges = write_shared(mentions.filter("context IS NOT NULL").groupBy("context", "value").agg(F.min("kind").alias("kind")), "pattern-edges")
     sizes = edges.groupBy("context").agg(F.count("*").alias("values"))
-    seeds = edges.filter("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("score")).distinct()
+    seeds = edges.filter("kind IS NOT NULL").select("value", "kind", F.lit(_FULL).cast("long").alias("score")).distinct()
     unknown = edges.filter("kind IS NULL").select("context", "value")
-    scores = seeds
-    for _ in range(ROUNDS):
+    scores, total = seeds, None
+    while True:
         support = edges.select("context", "value").join(scores, "value").groupBy("context", "kind").agg(F.sum("score").alias("known"), F.count("*").alias("support"))
-        patterns = support.join(sizes, "context").withColumn("trust", F.col("known") / F.col("values"))
-        patterns = patterns.filter((F.col("trust") >= TRUST) & (F.col("support") >= SUPPORT)).select("context", "kind", "trust")
-        found = unknown.join(patterns, "context")
-        scores = seeds.union(found.groupBy("value", "kind").agg(F.max("trust").alias("score")))
-        scores = write_shared(scores, "identifier-scores")
-    return found.select("context", "value", "kind").distinct()
+        patterns = support.join(sizes, "context").withColumn("trust", F.floor(F.col("known") / F.col("values")))
+        patterns = patterns.filter((F.col("trust") >= TRUST * _FULL) & (F.col("support") >= SUPPORT)).select("context", "kind", "trust")
+        found = write_shared(unknown.join(patterns, "context"), "learned-identifiers")
+        learned = found.groupBy("value", "kind").agg(F.max("trust").alias("score"))
+        # Scores only rise from round to round, so an equal sum means equal scores.
+        before, total = total, learned.agg(F.coalesce(F.sum("score"), F.lit(0))).first()[0]
+        if total in (0, before):
+            return found.select("context", "value", "kind").distinct()
+        scores = seeds.union(learned).groupBy("value", "kind").agg(F.max("score").alias("score"))
+
+
+def _apart(mentions: DataFrame) -> DataFrame:
+    """``mentions`` without the tokens that overlap a match of a fixed form in the same text."""
+    of_text = Window.partitionBy("text_key", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fixed = lambda column: F.when(F.col("kind").isNotNull(), F.col(column))
+    reached = F.max(fixed("stop")).over(of_text.orderBy("start", F.col("kind").isNull()))
+    # In reverse order, so that this window grows by a row at a time too.
+    following = F.min(fixed("start")).over(of_text.orderBy(F.desc("start"), F.col("kind").isNull()))
+    marked = mentions.withColumns({"reached": reached, "following": following})
+    overlaps = (F.coalesce("reached", F.lit(0)) > F.col("start")) | F.coalesce(F.col("following") < F.col("stop"), F.lit(False))
+    return marked.filter(F.col("kind").isNotNull() | ~overlaps).drop("reached", "following")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,14 +180,15 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     )
     numbered = texts.filter(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("text_key"), F.length("text").alias("size"))
     numbered = numbered.withColumn("base", _base_matches(F.col("text")))
-    others = F.filter(
+    others = F.transform(
         _matches(F.col("text"), _CANDIDATE),
-        lambda m: ~F.exists("base", lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"])),
+        lambda m: _with(F.regexp_replace(m["value"], _CLOSING, ""), lambda value: F.struct(
+            F.lit(None).cast("int").alias("kind"), m["start"], (m["start"] + F.length(value)).alias("stop"), value.alias("value"), m["before"],
+        )),
     )
-    others = F.transform(others, lambda m: F.struct(F.lit(None).cast("int").alias("kind"), m["start"], m["stop"], m["value"], m["before"]))
     mentions = numbered.select("text_key", "size", F.explode(F.concat("base", others)).alias("m"))
     mentions = mentions.select("text_key", "size", "m.kind", "m.start", "m.stop", "m.value", _context(F.col("m.before")).alias("context"))
-    mentions = write_shared(mentions.distinct(), "identifier-mentions")
+    mentions = write_shared(_apart(mentions.distinct()), "identifier-mentions")
     learned = (
         mentions.filter("kind IS NULL").drop("kind").join(learned_identifiers(mentions), ["context", "value"])
         .groupBy("text_key", "size", "start", "stop").agg(F.min("kind").alias("kind"))

@@ -65,5 +65,23 @@ def test_contexts_reveal_unseen_identifiers(documents):
     assert spans[21] == spans[22] == ""
 
 
+def test_contexts_reveal_addresses_of_other_forms(documents):
+    known = [(100 + k, f"Some text {'x' * (k % 9)}. Please write to me at name{k}@mail{k}.example today") for k in range(100)]
+    others = [(20, "You can write to me at anna_b@localhost."), (21, "or write to me at @handle77, thanks"), (22, "we met at 5 or 6")]
+    # What the first context reveals makes a second one known, which reveals one more.
+    chain = [(30 + k, f"so write to me at user{k}@intern and sign as user{k}@intern") for k in range(12)]
+    spans = {r.doc_id: r.spans for r in find_personal_data(documents([*known, *others, *chain, (50, "they sign as chief@home")])).collect()}
+    assert spans[20] == "email:23:39"
+    assert spans[21] == "email:18:27"
+    assert spans[22] == ""
+    assert spans[50] == "email:13:23"
+
+
+def test_many_matches_in_one_text(documents):
+    text = " ".join(f"a{k}@b.cc" for k in range(20_000)) + " +49 30 1234567" * 5_000
+    row = find_personal_data(documents([(1, text)])).first()
+    assert row.base_spans == ",".join(expected(text))
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents([])).count() == 0
