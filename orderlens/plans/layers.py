@@ -18,11 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import marts, metrics, quality
 from orderlens.operators.staging import Staging
 from orderlens.sources.schemas import RAW_SCHEMAS, REQUIRED
-from orderlens.sources.tables import RawTables
-
-# Staging frames shared by many relations; written first and read back.
-SHARED = ("valid_orders", "first_valid_order", "ledger_full", "category_lines", "captured_payments")
-
+from orderlens.sources.tables import RawTables, stored_by_order
 
 class MissingRequiredValues(ValueError):
     """A column the source declares NOT NULL holds NULLs."""
@@ -38,14 +34,23 @@ def check_required(raw: RawTables) -> None:
         raise MissingRequiredValues("NULL in required columns: " + ", ".join(problems))
 
 
-def materialize_shared(stg: Staging, folder: str) -> None:
-    """Write the shared staging frames and make ``stg`` read them back from then on."""
-    spark = stg.raw.spark
-    paths = {name: os.path.join(folder, "_staging", name) for name in SHARED}
-    write_all({name: (getattr(stg, name), path) for name, path in paths.items()})
-    for name, path in paths.items():
-        stg.__dict__[name] = spark.read.parquet(path)
-    stg.__dict__["order_ledger"] = stg.ledger_full.drop("status")
+def shared_staging(raw: RawTables, folder: str) -> Staging:
+    """Staging relations that read their shared frames from tables written under ``folder``.
+
+    The tables of orders are written once in buckets by order, and so are the valid orders. What is joined or
+    summed by order then needs no shuffle of its own.
+    """
+    folder = os.path.join(folder, "_staging")
+    stg = Staging(raw.stored_by_order(folder))
+    stg.__dict__["valid_orders"] = stored_by_order(stg.valid_orders, os.path.join(folder, "valid_orders"))
+    # Summed by order before the lines are written, while they are still in order of the buckets.
+    stg.primary_category_by_order
+    for names in (("first_valid_order", "category_lines"), ("ledger_full",)):
+        paths = {name: os.path.join(folder, name) for name in names}
+        write_all({name: (getattr(stg, name), path) for name, path in paths.items()}, compression="zstd")
+        for name, path in paths.items():
+            stg.__dict__[name] = raw.spark.read.parquet(path)
+    return stg
 
 
 def reporting_relations(stg: Staging, as_of: dt.date | None) -> dict[str, DataFrame]:
@@ -85,8 +90,7 @@ def publish_reporting_layers(raw: RawTables, folder: str, as_of: dt.date | None
     """
     check_required(raw)
     spark = raw.spark
-    stg = Staging(raw)
-    materialize_shared(stg, folder)
+    stg = shared_staging(raw, folder)
     relations = reporting_relations(stg, as_of)
     write_all({name: (df, os.path.join(folder, name)) for name, df in relations.items()})
     counts = []
@@ -101,11 +105,12 @@ def publish_reporting_layers(raw: RawTables, folder: str, as_of: dt.date | None
 CONCURRENT_WRITES = 4
 
 
-def write_all(outputs: dict[str, tuple[DataFrame, str]], partition_by: str | None = None) -> None:
+def write_all(outputs: dict[str, tuple[DataFrame, str]], partition_by: str | None = None,
+              compression: str = "snappy") -> None:
     """Write several relations at once (overwrite); an error in any write is raised."""
     def write(item):
         df, path = item
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", compression)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
@@ -151,8 +156,7 @@ def read_mart(spark: SparkSession, folder: str, name: str, columns: list[str]) -
 def materialize_marts_by_month(raw: RawTables, folder: str) -> DataFrame:
     """Write the daily, monthly and order marts partitioned by order_month, replacing earlier
     contents; returns row counts per (mart, order_month) read from the written tables."""
-    stg = Staging(raw)
-    materialize_shared(stg, folder)
+    stg = shared_staging(raw, folder)
     write_marts(stg, folder)
     return mart_month_counts(raw.spark, folder)
 
