@@ -54,7 +54,7 @@ def shared_staging(raw: RawTables, folder: str) -> Staging:
 
 
 def reporting_relations(stg: Staging, as_of: dt.date | None) -> dict[str, DataFrame]:
-    """Every published relation by name."""
+    """Every published relation by name, without the summary of the quality checks."""
     net = metrics.net_revenue_by_month(stg.order_ledger)
     new = metrics.new_customers_by_month(stg.first_valid_order)
     by_category = metrics.gross_revenue_by_category(stg.category_lines)
@@ -78,7 +78,6 @@ def reporting_relations(stg: Staging, as_of: dt.date | None) -> dict[str, DataFr
         "refund_ratio_by_month": metrics.refund_ratio_by_month(net),
         "customer_conversion": metrics.customer_conversion(stg.raw.customers, stg.first_valid_order),
         "order_value_range": metrics.order_value_range(stg.order_gross_revenue),
-        "dq_summary": quality.dq_summary(stg),
         "category_breadth": metrics.category_breadth(stg.category_lines),
     }
 
@@ -93,6 +92,10 @@ def publish_reporting_layers(raw: RawTables, folder: str, as_of: dt.date | None
     stg = shared_staging(raw, folder)
     relations = reporting_relations(stg, as_of)
     write_all({name: (df, os.path.join(folder, name)) for name, df in relations.items()})
+    # Counted from what the checks have written, so that no check runs twice.
+    found = {name: spark.read.parquet(os.path.join(folder, name)) for name in quality.FINDING_CHECKS}
+    relations["dq_summary"] = quality.dq_summary(stg, found)
+    write_all({"dq_summary": (relations["dq_summary"], os.path.join(folder, "dq_summary"))})
     counts = []
     for name in relations:
         table = spark.read.parquet(os.path.join(folder, name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderlens import jobs
+from orderlens.operators import quality
 from orderlens.plans import layers
 from orderlens.sources.tables import RawTables
 
@@ -18,3 +19,9 @@ def test_stored_staging_sums_by_order_without_a_shuffle(spark, sf001, tmp_path):
     for frame in (stg.valid_orders, stg.item_totals, stg.order_refunds, stg.payment_methods_by_order, stg.order_gross_revenue):
         assert "Exchange hashpartitioning(order_id" not in plan(frame)
     assert stg.order_refunds.count() == jobs.order_refunds(spark, sf001).count()
+
+
+def test_summary_counts_written_findings(spark, sf001):
+    found = {name: spark.range(k) for k, name in enumerate(quality.FINDING_CHECKS)}
+    summary = quality.dq_summary(jobs.staging(spark, sf001), found)
+    assert {r.check_name: r.findings for r in summary.collect()} == {name: k for k, name in enumerate(quality.FINDING_CHECKS)}
