@@ -48,13 +48,15 @@ def export_in_order(frame: DataFrame, order: list[Column], folder: str) -> DataF
     spark = frame.sparkSession
     # The second part of monotonically_increasing_id is the place within the task.
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    rows = frame.orderBy(*order).select(csv_line(frame).alias("line"), F.spark_partition_id().alias("task"), place.alias("place"))
+    # Only the sort keys and the finished lines are sorted, not all columns.
+    lines = frame.select(csv_line(frame).alias("line")).orderBy(*order)
+    rows = lines.select("line", F.spark_partition_id().alias("task"), place.alias("place"))
     path = os.path.join(folder, "lines")
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
     sizes = rows.groupBy("task").agg(F.count(F.lit(1)).alias("size"))
     before = F.sum("size").over(Window.orderBy("task")) - F.col("size")
-    numbered = rows.join(sizes.select("task", before.alias("before")), "task")
+    numbered = rows.join(F.broadcast(sizes.select("task", before.alias("before"))), "task")
     numbered = numbered.select((F.col("before") + F.col("place") + 2).cast("bigint").alias("line_number"), "line")
     header = spark.range(1).select(F.lit(1).cast("bigint").alias("line_number"), F.lit(",".join(frame.columns)).alias("line"))
     lines = header.unionByName(numbered)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderlens import jobs
 from orderlens.operators import quality
-from orderlens.plans import layers
+from orderlens.plans import exports, layers
 from orderlens.sources.tables import RawTables
 
 
@@ -25,3 +25,9 @@ def test_summary_counts_written_findings(spark, sf001):
     found = {name: spark.range(k) for k, name in enumerate(quality.FINDING_CHECKS)}
     summary = quality.dq_summary(jobs.staging(spark, sf001), found)
     assert {r.check_name: r.findings for r in summary.collect()} == {name: k for k, name in enumerate(quality.FINDING_CHECKS)}
+
+
+def test_exported_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    lines = exports.export_in_order(spark.range(100), ["id"], str(tmp_path))
+    assert "SortMergeJoin" not in plan(lines)
+    assert sorted(tuple(r) for r in lines.collect()) == [(1, "id"), *((k + 2, str(k)) for k in range(100))]
