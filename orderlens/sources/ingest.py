@@ -34,7 +34,7 @@ from orderlens.sources.landing import (
 )
 from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.schemas import ENTITY_TABLES, RAW_SCHEMAS
-from orderlens.sources.tables import RawTables
+from orderlens.sources.tables import RawTables, shuffle_partitions
 
 DELIVERY = ["source_file", "received_at"]
 # Parts of each stored table that deliveries change.
@@ -460,18 +460,28 @@ def _merge_parts(
             raw = raw.where("valid_from is null").select(*[f.name for f in RAW_SCHEMAS[table].fields])
     paths = {}
 
+    # Each part is dealt out to several tasks, so that a task's rows stay few however large the table is.
+    slices = -(-shuffle_partitions(spark) // parts)
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        frame = frame.withColumns({"part": part, "slice": F.pmod(F.hash(key), F.lit(slices))})
+        return frame.repartition(parts * slices, "part", "slice")
+
     def write(name: str, frame: DataFrame) -> None:
-        paths[name] = _write_parts(frame.withColumn("part", part), parts, store.path("tables", name, f"version={version}"))
+        paths[name] = _write_parts(frame.drop("slice"), store.path("tables", name, f"version={version}"))
 
     if entity == "customers":
         columns = [f.name for f in RAW_SCHEMAS[table].fields]
         if delivered is None:
             delivered = raw.limit(0).selectExpr(
                 "'' source_file", "timestamp'1970-01-01' received_at", "0L line_number", "date'1970-01-01' file_date", *columns)
-        write("customer_history", customer_history(raw, delivered))
-        write(table, spark.read.parquet(*paths["customer_history"]).where("is_current").select(*columns))
+        write("customer_history", dealt(customer_history(raw, delivered)))
+        write(table, dealt(spark.read.parquet(*paths["customer_history"]).where("is_current").select(*columns)))
+    elif entity == "orders" or delivered is None:
+        write(table, dealt(merged_table(raw, delivered, entity)))
     else:
-        write(table, merged_table(raw, delivered, entity))
+        # Copies are removed where the rows are written: one shuffle does for both.
+        write(table, dealt(extended_table(raw, delivered)).distinct())
     return {
         name: [*(path for path in held.get(name, []) if _part_of(path) not in {_part_of(x) for x in found}), *found]
         for name, found in paths.items()
@@ -484,9 +494,9 @@ def _part_of(path: str) -> int | None:
     return int(number) if name == "part" else None
 
 
-def _write_parts(frame: DataFrame, parts: int, path: str) -> list[str]:
+def _write_parts(frame: DataFrame, path: str) -> list[str]:
     """Write a table with one folder for each value of ``part``; returns the folders. An empty table is one folder."""
-    frame.repartition(parts, "part").write.mode("errorifexists").partitionBy("part").parquet(path)
+    frame.write.mode("errorifexists").option("compression", "zstd").partitionBy("part").parquet(path)
     schema = frame.drop("part").schema.add("part", "integer")
     found = sorted(row.part for row in frame.sparkSession.read.schema(schema).parquet(path).select("part").distinct().collect())
     if not found:
@@ -501,6 +511,11 @@ def ingested_table(store: IngestStore, raw: DataFrame, entity: str) -> DataFrame
     return merged_table(raw, store.records(entity), entity)
 
 
+def extended_table(raw: DataFrame, delivered: DataFrame) -> DataFrame:
+    """A raw table with the delivered records appended, copies included."""
+    return raw.unionByName(delivered.select(*raw.columns))
+
+
 def merged_table(raw: DataFrame, delivered: DataFrame | None, entity: str) -> DataFrame:
     """A raw table extended by delivered records: orders upserted, customers as their current versions,
     other entities appended with exact copies once."""
@@ -511,4 +526,4 @@ def merged_table(raw: DataFrame, delivered: DataFrame | None, entity: str) -> Da
         return current_orders(raw, delivered)
     if entity == "customers":
         return customer_history(raw, delivered).where("is_current").select(*cols)
-    return raw.unionByName(delivered.select(*cols)).distinct()
+    return extended_table(raw, delivered).distinct()

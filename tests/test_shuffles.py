@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from orderlens import jobs
 from orderlens.operators import quality
 from orderlens.plans import exports, layers
+from orderlens.sources import ingest
 from orderlens.sources.tables import RawTables
 
 
@@ -31,3 +32,13 @@ def test_exported_lines_are_numbered_without_a_shuffle(spark, tmp_path):
     lines = exports.export_in_order(spark.range(100), ["id"], str(tmp_path))
     assert "SortMergeJoin" not in plan(lines)
     assert sorted(tuple(r) for r in lines.collect()) == [(1, "id"), *((k + 2, str(k)) for k in range(100))]
+
+
+def test_parts_of_ingested_tables_are_written_by_several_tasks(spark, sf001, tmp_path):
+    raw = RawTables.load(spark, sf001)
+    store = ingest.ingest_until_done(raw.landing_rows(), str(tmp_path))
+    ingest.publish_ingested(store, raw, parts=2)
+    assert len(list(tmp_path.glob("tables/raw_order_items/version=*/part=0/*.parquet"))) > 1
+    merged = ingest.ingested_table(store, raw.order_items, "order_items")
+    stored = ingest.current_raw_table(spark, store.path("tables"), "raw_order_items")
+    assert stored.count() == stored.distinct().count() == merged.count()
