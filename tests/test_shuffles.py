@@ -42,3 +42,5 @@ def test_parts_of_ingested_tables_are_written_by_several_tasks(spark, sf001, tmp
     merged = ingest.ingested_table(store, raw.order_items, "order_items")
     stored = ingest.current_raw_table(spark, store.path("tables"), "raw_order_items")
     assert stored.count() == stored.distinct().count() == merged.count()
+    # Reports count copies once themselves, so appended tables are not shuffled to find them.
+    assert "Aggregate" not in plan(jobs.tables_after_ingest(raw, store).refunds.select("refund_id")).split("Union")[0]
