@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.functions.expressions import CANCELED, CAPTURED, FALLBACK_CATEGORY
 from orderlens.operators.quality import ISSUES
 from orderlens.sources.csv_files import create_raw_tables
+from orderlens.sources.tables import by_order, shuffle_partitions, stored_by_order
 
 
 def ratio(num: str, den: str, digits: int, factor: int = 1) -> str:
@@ -194,28 +195,40 @@ LEFT JOIN profiles p ON l.customer_id = p.customer_id ORDER BY order_date, l.ord
 def replace_stored_tables(spark: SparkSession, frames: dict[str, DataFrame], location: str, database: str) -> None:
     """Store the raw tables by name in ``database``, in place of those stored before.
 
-    All are written to new folders first, then each name is pointed at its folder; queries that run
-    meanwhile keep reading the earlier files. A session that has read a table already sees the new one
-    after ``REFRESH TABLE``.
+    The tables of orders lie in buckets by order, so the views join and sum by order without a shuffle. The
+    first call settles the number of buckets. All tables are written to new folders first, then each name is
+    pointed at its folder; queries that run meanwhile keep reading the earlier files. A session that has read
+    a table already sees the new one after ``REFRESH TABLE``.
     """
     version = os.path.join(location, f"version-{uuid.uuid4().hex}")
+    create_raw_tables(spark, version, database, shuffle_partitions(spark))
     for name, frame in frames.items():
-        frame.write.parquet(os.path.join(version, name))
-    create_raw_tables(spark, version, database)
+        path = os.path.join(version, name)
+        buckets = stored_buckets(spark, f"{database}.{name}")
+        if buckets:
+            stored_by_order(by_order(frame, buckets), path, buckets)
+        else:
+            frame.write.parquet(path)
     for name in frames:
         path = os.path.join(version, name).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(f"{database}.{name}")
 
 
+def stored_buckets(spark: SparkSession, table: str) -> int | None:
+    """The number of buckets that a catalog table lies in; None for a table without buckets."""
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
+    return int(found.data_type) if found else None
+
+
 def define_views(spark: SparkSession, database: str, as_of: dt.date | None = None) -> list[str]:
-    """Define all views in ``database``, over the tables stored there; returns their names."""
+    """Define all views in ``database``, over the tables stored there; returns their names.
+
+    They are defined in a session of their own, where no temporary view hides a table or view of ``database``.
+    """
     definitions = view_definitions(as_of)
-    used = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        for name, sql in definitions.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
-    finally:
-        spark.catalog.setCurrentDatabase(used)
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(database)
+    for name, sql in definitions.items():
+        session.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
     return list(definitions)

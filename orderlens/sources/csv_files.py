@@ -120,16 +120,22 @@ def published_tables(spark: SparkSession, target: str) -> RawTables:
     return RawTables.from_frames({table: current_raw_table(spark, target, table) for table in RAW_SCHEMAS})
 
 
-def create_raw_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
+def create_raw_tables(spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None) -> list[str]:
     """Register the six raw tables in the catalog as Parquet tables under ``location``, with their
     declared schemas and descriptions; returns the table names. A table that already exists is
-    left as it is (nothing is dropped)."""
+    left as it is (nothing is dropped). With ``buckets``, the tables of orders are declared to lie in so
+    many buckets by order."""
     names = []
     for table, schema in RAW_SCHEMAS.items():
         name = f"{database}.{table}" if database else table
         names.append(name)
         if spark.catalog.tableExists(name):
             continue
+        if buckets and "order_id" in schema.names:
+            path = os.path.join(location, table).replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY (order_id) SORTED BY (order_id) "
+                      f"INTO {buckets} BUCKETS LOCATION '{path}' COMMENT '{DESCRIPTIONS[table]}'")
+            continue
         spark.catalog.createTable(
             name, path=os.path.join(location, table), source="parquet", schema=schema,
             description=DESCRIPTIONS[table],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderlens import jobs
 from orderlens.operators import quality
-from orderlens.plans import exports, layers
+from orderlens.plans import exports, layers, views
 from orderlens.sources import ingest
 from orderlens.sources.tables import RawTables
 
@@ -44,3 +44,13 @@ def test_parts_of_ingested_tables_are_written_by_several_tasks(spark, sf001, tmp
     assert stored.count() == stored.distinct().count() == merged.count()
     # Reports count copies once themselves, so appended tables are not shuffled to find them.
     assert "Aggregate" not in plan(jobs.tables_after_ingest(raw, store).refunds.select("refund_id")).split("Union")[0]
+
+
+def test_views_sum_by_order_without_a_shuffle(spark, sf001, tmp_path):
+    spark.sql("CREATE DATABASE views_by_order")
+    views.replace_stored_tables(spark, RawTables.load(spark, sf001).by_name(), str(tmp_path), "views_by_order")
+    # A temporary view of the same name does not get into the lasting ones.
+    spark.range(1).createOrReplaceTempView("order_refunds")
+    views.define_views(spark, "views_by_order")
+    spark.catalog.dropTempView("order_refunds")
+    assert "Exchange" not in plan(spark.table("views_by_order.order_refunds"))
