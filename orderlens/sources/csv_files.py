@@ -99,20 +99,22 @@ def load_csv_tables(spark: SparkSession, paths: dict[str, str], target: str) ->
 
 
 def profile_columns(frame: DataFrame, table: str) -> DataFrame:
-    """What each column of a table holds: rows, NULLs, distinct values, least and greatest value as text."""
-    places = list(enumerate(frame.columns, 1))
-    texts = frame.select(F.explode(F.array(*[
-        F.struct(F.lit(k).cast("long").alias("position"), F.col(c).cast("string").alias("value")) for k, c in places])).alias("x"))
-    counts = texts.groupBy("x.position").agg(
-        F.count("*").alias("row_count"), F.count_if(F.col("x.value").isNull()).alias("null_count"),
-        F.countDistinct("x.value").alias("distinct_count"))
-    ends = frame.agg(F.array(*[
-        F.struct(F.lit(k).cast("long").alias("position"), F.lit(c).alias("column_name"),
-                 F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value"))
-        for k, c in places]).alias("ends")).select(F.inline("ends"))
-    filled = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("row_count", "null_count", "distinct_count")]
-    return ends.join(counts, "position", "left").select(
-        F.lit(table).alias("table_name"), "position", "column_name", *filled, "min_value", "max_value")
+    """What each column of a table holds: rows, NULLs, distinct values, least and greatest value as text.
+
+    Each column is counted by itself, so a task holds the different values of one column and not of all.
+    """
+
+    def profile(position: int, column: str) -> DataFrame:
+        values = frame.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        nulls = F.sum(F.when(F.col("value").isNull(), F.col("n")))
+        return values.agg(
+            F.lit(table).alias("table_name"), F.lit(position).cast("long").alias("position"), F.lit(column).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("row_count"),
+            F.coalesce(nulls, F.lit(0).cast("long")).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("min_value"), F.max("value").cast("string").alias("max_value"))
+
+    return reduce(DataFrame.unionByName, [profile(k, c) for k, c in enumerate(frame.columns, 1)])
 
 
 def published_tables(spark: SparkSession, target: str) -> RawTables:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from orderlens import jobs
 from orderlens.operators import quality
 from orderlens.plans import exports, layers, views
-from orderlens.sources import ingest
+from orderlens.sources import csv_files, ingest
 from orderlens.sources.tables import RawTables
 
 
@@ -54,3 +54,12 @@ def test_views_sum_by_order_without_a_shuffle(spark, sf001, tmp_path):
     views.define_views(spark, "views_by_order")
     spark.catalog.dropTempView("order_refunds")
     assert "Exchange" not in plan(spark.table("views_by_order.order_refunds"))
+
+
+def test_columns_are_profiled_one_by_one(spark):
+    made = spark.createDataFrame([("b", None), ("a", 2), ("a", 2), (None, 10)], "t string, n int")
+    found = csv_files.profile_columns(made, "made")
+    assert "Generate" not in plan(found) and "Expand" not in plan(found)
+    assert [tuple(r) for r in found.orderBy("position").collect()] == [
+        ("made", 1, "t", 4, 1, 2, "a", "b"), ("made", 2, "n", 4, 1, 2, "2", "10")]
+    assert [tuple(r)[3:] for r in csv_files.profile_columns(made.limit(0), "made").collect()] == [(0, 0, 0, None, None)] * 2
